@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonscope.operators import checks, weekly
-from seasonscope.operators.geo import geo_attributes
+from seasonscope.operators.geo import geo_attributes, resolve_country
+from seasonscope.operators.models import approx_quantiles, seasonal_trend_baseline, stratified_sample
+from seasonscope.operators.population import annual_points, interpolate_weekly
 from seasonscope.sources import tables
 
 
@@ -122,3 +124,28 @@ def weekly_death_rate(spark: SparkSession, root: str) -> DataFrame:
         "population",
         (F.col("value") / F.col("population") * F.lit(100000.0)).alias("rate_per_100k"),
     )
+
+
+def population_weekly_interpolated(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly population per geo and sex for ISO weeks 2000-W01 to 2024-W52."""
+    return interpolate_weekly(annual_points(tables.geo_population(spark, root)))
+
+
+def approx_weekly_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of weekly total deaths per geo."""
+    return approx_quantiles(_totals(spark, root), key="geo", value="value")
+
+
+def expected_deaths_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Trend-plus-seasonal regression baseline fitted on 2015-2019, with the excess of 2020-2024."""
+    return seasonal_trend_baseline(_totals(spark, root))
+
+
+def stratified_series_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """All weekly values of about a tenth of the series of every country, chosen by seed."""
+    values = clean_weekly_series(spark, root)
+    series = resolve_country(
+        values.select("geo", "sex").distinct(), tables.geo_names(spark, root), tables.geo_regions(spark, root)
+    )
+    chosen = stratified_sample(series.select("country", "geo", "sex"), strata="country", seed=seed)
+    return values.join(chosen.select("geo", "sex"), ["geo", "sex"], "left_semi")

@@ -5,10 +5,13 @@ Each function takes a session and the folder holding the tables and returns a Da
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seasonscope.functions.cells import lenient_count
+from seasonscope.functions.weeks import label_iso_monday
 from seasonscope.operators.calendar import week_calendar
+from seasonscope.operators.geo import resolve_country
 from seasonscope.operators.panels import series_points
 from seasonscope.operators.report import display_names, report_lines
 from seasonscope.operators.seasonality import (
@@ -94,3 +97,73 @@ def seasonality_run(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_folder(spark, "seasonality-job")
     ranking = run_seasonality_job(spark, tables.table_path(root, "deaths_wide"), tables.geo_names(spark, root), out)
     return ranking.select("country", *RANKING_COLUMNS)
+
+
+def _monthly_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_means(observations(tables.snapshot(spark, root)), keys=("country", "sex"))
+
+
+def monthly_avg_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly means per country, sex and calendar month, sexes kept apart."""
+    return _monthly_by_sex(spark, root)
+
+
+def monthly_avg_iso_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly means with each week dated by its ISO Monday; weeks that do not exist are dropped."""
+    long = unpivot_weeks(tables.snapshot(spark, root), keep=("geo",))
+    dated = long.select(
+        F.col("geo").alias("country"),
+        lenient_count(F.col("cell")).alias("deaths"),
+        F.month(label_iso_monday(F.col("week"))).alias("month"),
+    ).where(F.col("month").isNotNull())
+    return monthly_means(dated)
+
+
+def seasonality_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """The seasonality table per country and sex."""
+    return seasonality_table(_monthly_by_sex(spark, root), keys=("country", "sex"))
+
+
+def region_rank_within_country(spark: SparkSession, root: str) -> DataFrame:
+    """Regions ranked by seasonality index within their country (dense rank, 1 = largest)."""
+    table = seasonality_table(_monthly(spark, root)).where(F.col("seasonality_index").isNotNull())
+    regions = tables.geo_regions(spark, root).select(F.col("geo").alias("country_code"), "country")
+    ranked = table.select(F.col("country").alias("geo"), "seasonality_index").join(
+        regions, F.col("geo") == F.col("country_code")
+    )
+    w = Window.partitionBy("country").orderBy(F.col("seasonality_index").desc())
+    return ranked.select("country", "geo", "seasonality_index", F.dense_rank().over(w).cast("int").alias("rank"))
+
+
+def seasonality_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonality index of total deaths per 100,000 inhabitants."""
+    index = (
+        seasonality_table(_monthly_by_sex(spark, root), keys=("country", "sex"))
+        .where((F.col("sex") == F.lit("T")) & F.col("seasonality_index").isNotNull())
+        .select(F.col("country").alias("geo"), "seasonality_index")
+    )
+    yearly = (
+        tables.geo_population(spark, root)
+        .where((F.col("sex") == F.lit("T")) & F.col("year").between(2000, 2024))
+        .groupBy("geo", "year")
+        .agg(F.max("persons").alias("_persons"))
+    )
+    population = yearly.groupBy("geo").agg(F.avg("_persons").alias("population"))
+    joined = index.join(population, "geo").where(F.col("population") > F.lit(0))
+    return joined.select(
+        "geo",
+        "seasonality_index",
+        "population",
+        (F.col("seasonality_index") / F.col("population") * F.lit(100000.0)).alias("index_per_100k"),
+    )
+
+
+def peak_season_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of (geo, sex) series of each country peaking in each season."""
+    peaks = (
+        seasonality_table(_monthly_by_sex(spark, root), keys=("country", "sex"))
+        .where(F.col("max_season").isNotNull())
+        .select(F.col("country").alias("geo"), "sex", "max_season")
+    )
+    located = resolve_country(peaks, tables.geo_names(spark, root), tables.geo_regions(spark, root))
+    return located.groupBy("country", "max_season").agg(F.count(F.lit(1)).alias("series"))

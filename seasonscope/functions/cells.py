@@ -25,9 +25,13 @@ USABLE_CELL = r"^([0-9]+(?:\.[0-9]+)?)(?: (\p{L}+))?\z"
 
 
 def lenient_count(cell: Column) -> Column:
-    """Integer count of a cell, truncated toward zero; NULL for flagged, textual or out-of-range cells."""
+    """Integer count of a cell, truncated toward zero; NULL for flagged, textual or out-of-range cells.
+
+    Plain integers (the vast majority of cells) are read by a direct integer cast, which accepts a subset of
+    the lenient forms with the same value; only the remaining cells go through the regular expression.
+    """
     digits = F.regexp_replace(cell, LENIENT_NUMBER, "${sign}0${int}")
-    return F.when(cell.rlike(LENIENT_NUMBER), digits.try_cast("int"))
+    return F.coalesce(cell.try_cast("int"), F.when(cell.rlike(LENIENT_NUMBER), digits.try_cast("int")))
 
 
 def usable_value(cell: Column) -> Column:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonscope.operators import checks, weekly
+from seasonscope.functions.weeks import label_iso_monday
+from seasonscope.operators.detection import level_shifts, seasonal_forecast
 from seasonscope.operators.geo import geo_attributes, resolve_country
 from seasonscope.operators.models import approx_quantiles, seasonal_trend_baseline, stratified_sample
 from seasonscope.operators.population import annual_points, interpolate_weekly
+from seasonscope.plans.feed import current_values
 from seasonscope.sources import tables
 
 
@@ -149,3 +152,30 @@ def stratified_series_sample(spark: SparkSession, root: str, seed: int = 42) ->
     )
     chosen = stratified_sample(series.select("country", "geo", "sex"), strata="country", seed=seed)
     return values.join(chosen.select("geo", "sex"), ["geo", "sex"], "left_semi")
+
+
+def changepoint_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks where a series shifts to a new level (year-before against year-after means, Welch t > 5)."""
+    return level_shifts(clean_weekly_series(spark, root))
+
+
+def weekly_forecast(spark: SparkSession, root: str, horizon: int = 8) -> DataFrame:
+    """Forecast the next ``horizon`` weeks of every series with prediction intervals.
+
+    History is the snapshot's clean series, with the feed's current values taking precedence for the weeks
+    they cover (they carry the latest revisions).
+    """
+    snapshot_values = clean_weekly_series(spark, root).select(
+        "geo", "sex", "week", "monday", "value", F.lit(0).alias("_source")
+    )
+    current = current_values(spark, root).where(F.col("value").isNotNull()).select(
+        "geo", "sex", F.col("time_period").alias("week"), label_iso_monday(F.col("time_period")).alias("monday"),
+        "value", F.lit(1).alias("_source"),
+    )
+    merged = (
+        snapshot_values.unionByName(current)
+        .groupBy("geo", "sex", "week", "monday")
+        .agg(F.max(F.struct("_source", "value")).alias("_w"))
+        .select("geo", "sex", "week", "monday", F.col("_w.value").alias("value"))
+    )
+    return seasonal_forecast(merged, horizon=horizon)

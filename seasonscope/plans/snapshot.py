@@ -13,6 +13,7 @@ from seasonscope.functions.weeks import label_iso_monday
 from seasonscope.operators.calendar import week_calendar
 from seasonscope.operators.geo import resolve_country
 from seasonscope.operators.panels import series_points
+from seasonscope.operators.profiles import cluster_profiles, monthly_profiles
 from seasonscope.operators.report import display_names, report_lines
 from seasonscope.operators.seasonality import (
     RANKING_COLUMNS,
@@ -167,3 +168,10 @@ def peak_season_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     located = resolve_country(peaks, tables.geo_names(spark, root), tables.geo_regions(spark, root))
     return located.groupBy("country", "max_season").agg(F.count(F.lit(1)).alias("series"))
+
+
+def profile_clustering(spark: SparkSession, root: str, k: int = 4, seed: int = 42) -> DataFrame:
+    """Series grouped into ``k`` clusters of similar seasonal profile (k-means on normalized monthly means)."""
+    profiles = monthly_profiles(_monthly_by_sex(spark, root))
+    clustered = cluster_profiles(profiles, k=k, seed=seed)
+    return clustered.withColumnRenamed("country", "geo")

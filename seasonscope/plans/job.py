@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from seasonscope.operators.panels import series_points
 from seasonscope.operators.report import report_lines
 from seasonscope.operators.seasonality import ANOMALY_THRESHOLD, monthly_means, seasonality_ranking
-from seasonscope.sources.sinks import write_csv, write_partitioned_csv, write_text_lines
+from seasonscope.sources.sinks import write_csv, write_parquet, write_text_lines
 from seasonscope.sources.wide import observations, read_wide_csv, read_wide_parquet
 
 
@@ -55,7 +55,7 @@ def run_seasonality_job(
     * ``monthly_avg/``: ``country, month, avg_deaths`` as CSV with a header, sorted by country, month;
     * ``seasonality_by_season/``: the seasonality table as CSV, index descending, NULLs last;
     * ``report/``: the text report, UTF-8, one line per row in order;
-    * ``panels/``: chart points ``series, date, deaths`` as CSV, one folder per non-empty panel.
+    * ``panels/``: chart points ``series, date, deaths`` as Parquet, one folder per non-empty panel.
     """
     wide = load_snapshot(spark, source)
     obs = observations(wide)
@@ -71,7 +71,7 @@ def run_seasonality_job(
     written = read_seasonality_csv(spark, seasonality_path)
     write_text_lines(report_lines(written, names), os.path.join(output_dir, outputs.report))
     points = series_points(obs).orderBy("panel", "series", "date")
-    write_partitioned_csv(points, os.path.join(output_dir, outputs.panels), ("panel",))
+    write_parquet(points, os.path.join(output_dir, outputs.panels), partition_by=("panel",))
     return written.orderBy(F.col("seasonality_index").desc_nulls_last(), F.col("country"))
 
 

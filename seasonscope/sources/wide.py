@@ -78,17 +78,27 @@ def as_text_weeks(wide: DataFrame, id_columns: tuple[str, ...] = ID_COLUMNS) ->
     )
 
 
-def spread_rows(wide: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than the cluster has cores.
+def column_groups(wide: DataFrame, weeks: list[str]) -> list[list[str]]:
+    """Split the week columns into groups that are unpivoted by separate scans.
 
-    A wide row carries over a thousand cells, so the unpivot and the per-cell parsing dominate the cost.
-    Large inputs already arrive in many splits and are left alone; a small file stored as one row group
-    would otherwise run all of that work in a single task.
+    Parquet is columnar, so a scan of a group reads only that group's columns. When the input has fewer
+    files than the cluster has cores (a small snapshot stored as one file and one row group, say), splitting
+    the columns lets several tasks decode the same rows in parallel instead of one task decoding every
+    column. Large inputs, spread over at least as many files as there are cores, stay in one group.
     """
     cores = wide.sparkSession.sparkContext.defaultParallelism
-    if wide.rdd.getNumPartitions() < cores:
-        return wide.repartition(cores)
-    return wide
+    files = max(1, len(wide.inputFiles()))
+    count = max(1, min(len(weeks), cores // files))
+    size = -(-len(weeks) // count)
+    return [weeks[i : i + size] for i in range(0, len(weeks), size)]
+
+
+def _inline_expression(weeks: list[str]) -> str:
+    entries = ", ".join(
+        f"named_struct('week', {quote_literal(column_week_label(c))}, 'cell', CAST({quote_identifier(c)} AS STRING))"
+        for c in weeks
+    )
+    return f"inline(array({entries}))"
 
 
 def unpivot_weeks(
@@ -102,17 +112,20 @@ def unpivot_weeks(
     NULL cells are dropped unless ``include_null``; empty strings are kept. Raises ``ValueError`` when the
     frame has no week column.
 
-    The generator is written as one SQL expression: labels are literals derived from the schema and cells
-    are column references, so the plan is built in a single call however many week columns there are.
+    Each generator is written as one SQL expression: labels are literals derived from the schema and cells
+    are column references, so the plan is built in one call however many week columns there are. The
+    unpivot is narrow (no shuffle); see :func:`column_groups` for how small inputs are spread over cores.
     """
     weeks = week_columns(wide, id_columns)
     if not weeks:
         raise ValueError("the wide table has no week columns besides " + ", ".join(id_columns))
-    entries = ", ".join(
-        f"named_struct('week', {quote_literal(column_week_label(c))}, 'cell', CAST({quote_identifier(c)} AS STRING))"
-        for c in weeks
-    )
-    long = spread_rows(wide).select(*[F.col(k) for k in keep], F.expr(f"inline(array({entries}))"))
+    parts = [
+        wide.select(*[F.col(k) for k in keep], F.expr(_inline_expression(group)))
+        for group in column_groups(wide, weeks)
+    ]
+    long = parts[0]
+    for part in parts[1:]:
+        long = long.union(part)
     if include_null:
         return long
     return long.where(F.col("cell").isNotNull())

@@ -15,6 +15,7 @@ from seasonscope.functions.weeks import (
     season_of_month,
 )
 
+# Cell tokens made up for the test, including deliberately malformed ones.
 LENIENT_CASES = [
     ("12", 12),
     (" 12 ", 12),
@@ -64,6 +65,7 @@ def test_lenient_count_under_both_ansi_settings(spark):
 
 
 def test_usable_value_and_flag(spark):
+    # made-up cells, some deliberately malformed
     cases = [
         ("1234", 1234.0, None),
         (" 1234 ", 1234.0, None),

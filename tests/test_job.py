@@ -50,6 +50,7 @@ def edge_csv(tmp_path):
 
 @pytest.fixture()
 def names(spark):
+    # a made-up lookup; EL is deliberately left without a name
     return spark.createDataFrame(
         [("EU27_2020", "EU"), ("PL", "Polska"), ("FR", "France"), ("DE", "Deutschland"), ("AD", "Andorra")],
         "geo string, name string",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seasonscope.functions.cells import usable_flag, usable_value
 from seasonscope.functions.weeks import iso_label_of_monday, iso_weeks_in_year, label_iso_monday, season_of_month
 from seasonscope.sources.wide import unpivot_weeks
+from seasonscope.sources.workspace import ensure_checkpoint_dir
 
 SERIES = ("geo", "sex")
 
@@ -293,20 +294,31 @@ def spikes(totals: DataFrame, years_back: int = 5, min_years: int = 3, z_limit:
 
 def classical_decomposition(filled: DataFrame, period: int = 52) -> DataFrame:
     """Additive decomposition of consecutive weekly values: centred moving-average trend, week-of-year
-    seasonal component (centred to mean zero), and residual."""
+    seasonal component (centred to mean zero), and residual.
+
+    The trend needs all ``period + 1`` weeks around a week. Positions are strictly increasing week numbers,
+    so the span is complete exactly when the rows ``period / 2`` before and after sit that many weeks away;
+    one sliding sum then gives the trend. The trended frame feeds both the seasonal means and the output,
+    so it is checkpointed once instead of being computed twice.
+    """
     half = period // 2
     w = Window.partitionBy("geo").orderBy("_pos")
-    positioned = filled.select("geo", "week", "value", _day_number(label_iso_monday(F.col("week"))).alias("_day"))
-    positioned = positioned.withColumn("_pos", (F.col("_day") / F.lit(7)).cast("long"))
-    span = w.rowsBetween(-half, half)
-    window_sum = F.sum("value").over(span)
-    window_n = F.count("value").over(span)
+    positioned = filled.select(
+        "geo",
+        "week",
+        "value",
+        (_day_number(label_iso_monday(F.col("week"))) / F.lit(7)).cast("long").alias("_pos"),
+    )
+    window_sum = F.sum("value").over(w.rowsBetween(-half, half))
     ends = F.lag("value", half).over(w) + F.lead("value", half).over(w)
-    first_pos = F.first("_pos").over(span)
-    last_pos = F.last("_pos").over(span)
-    complete = (window_n == F.lit(period + 1)) & (last_pos - first_pos == F.lit(period))
+    complete = (F.lag("_pos", half).over(w) == F.col("_pos") - F.lit(half)) & (
+        F.lead("_pos", half).over(w) == F.col("_pos") + F.lit(half)
+    )
     trend = F.when(complete, (window_sum - F.lit(0.5) * ends) / F.lit(period))
-    trended = positioned.select("geo", "week", "value", trend.alias("trend"), iso_week_number().alias("_n"))
+    ensure_checkpoint_dir(filled.sparkSession)
+    trended = positioned.select(
+        "geo", "week", "value", trend.alias("trend"), iso_week_number().alias("_n")
+    ).checkpoint(eager=True)
     raw = (
         trended.where(F.col("trend").isNotNull())
         .groupBy("geo", "_n")
@@ -323,4 +335,3 @@ def classical_decomposition(filled: DataFrame, period: int = 52) -> DataFrame:
         "seasonal",
         (F.col("value") - F.col("trend") - F.col("seasonal")).alias("residual"),
     )
-

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,11 +96,17 @@ def provisional_share(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("share_provisional", F.col("provisional") / F.col("total"))
 
 
-def publish_wide_snapshot(current: DataFrame, path: str) -> DataFrame:
-    """Write current values in the wide layout as delimited text with a header, overwriting."""
-    wide = to_wide_snapshot(current)
-    write_csv(wide, path)
-    return wide
+def publish_wide_snapshot(current: DataFrame, path: str) -> None:
+    """Write current values in the wide layout as delimited text with a header, overwriting.
+
+    The current values feed both the list of week columns and the cells, so they are kept for the
+    duration of the write instead of being computed twice.
+    """
+    current = current.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_csv(to_wide_snapshot(current), path)
+    finally:
+        current.unpersist()
 
 
 def feed_to_wide_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from seasonscope.operators.geo import resolve_country
 from seasonscope.operators.panels import series_points
 from seasonscope.operators.profiles import cluster_profiles, monthly_profiles
 from seasonscope.operators.report import display_names, report_lines
+from seasonscope.operators.similarity import nearest_profiles
 from seasonscope.operators.seasonality import (
     RANKING_COLUMNS,
     month_range,
@@ -175,3 +176,17 @@ def profile_clustering(spark: SparkSession, root: str, k: int = 4, seed: int = 4
     profiles = monthly_profiles(_monthly_by_sex(spark, root))
     clustered = cluster_profiles(profiles, k=k, seed=seed)
     return clustered.withColumnRenamed("country", "geo")
+
+
+def _series_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_profiles(_monthly_by_sex(spark, root)).withColumnRenamed("country", "geo")
+
+
+def profile_similarity_top5(spark: SparkSession, root: str) -> DataFrame:
+    """For every series, the five series with the most similar seasonal profile (exact)."""
+    return nearest_profiles(_series_profiles(spark, root), exact=True)
+
+
+def approx_similar_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """For every series, about the five most similar profiles from one pass of projection candidates."""
+    return nearest_profiles(_series_profiles(spark, root), exact=False)

@@ -175,3 +175,43 @@ def test_positions_are_consecutive(spark):
     positioned = with_position(df, [F.col("k")], name="pos").toPandas().sort_values("pos")
     assert positioned["pos"].to_list() == list(range(1, 5001))
     assert positioned["k"].to_list() == sorted(positioned["k"].to_list())
+
+
+def _brute_force_top5(profiles: pd.DataFrame) -> dict:
+    x = profiles[[f"m{m}" for m in range(1, 13)]].to_numpy()
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    sims = u @ u.T
+    names = list(zip(profiles.geo, profiles.sex))
+    out = {}
+    for i, key in enumerate(names):
+        order = sorted((j for j in range(len(names)) if j != i), key=lambda j: (-sims[i, j], names[j][0], names[j][1]))
+        out[key] = [(names[j], sims[i, j]) for j in order[:5]]
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_exact_profile_neighbours_match_all_pairs(spark, folder):
+    from seasonscope.plans import snapshot
+
+    root = os.path.join(data_root(), folder)
+    if not os.path.isdir(root):
+        pytest.skip("folder absent")
+    expected = _brute_force_top5(snapshot._series_profiles(spark, root).toPandas())
+    got = snapshot.profile_similarity_top5(spark, root).toPandas()
+    assert len(got) == sum(len(v) for v in expected.values())
+    for r in got.itertuples():
+        other, sim = expected[(r.geo, r.sex)][r.rank - 1]
+        assert (r.other_geo, r.other_sex) == other
+        assert math.isclose(r.similarity, sim, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_approximate_profile_neighbours_recall(spark, root):
+    from seasonscope.plans import snapshot
+
+    expected = _brute_force_top5(snapshot._series_profiles(spark, root).toPandas())
+    got = snapshot.approx_similar_profiles(spark, root).toPandas()
+    exact_pairs = {(k, o) for k, v in expected.items() for o, _ in v}
+    got_pairs = {((r.geo, r.sex), (r.other_geo, r.other_sex)) for r in got.itertuples()}
+    assert all(k != o for k, o in got_pairs)
+    assert len(exact_pairs & got_pairs) >= 0.8 * len(exact_pairs)
+    assert got.groupby(["geo", "sex"]).size().max() <= 5

@@ -179,3 +179,25 @@ def weekly_forecast(spark: SparkSession, root: str, horizon: int = 8) -> DataFra
         .select("geo", "sex", "week", "monday", F.col("_w.value").alias("value"))
     )
     return seasonal_forecast(merged, horizon=horizon)
+
+
+def snapshot_feed_diff(spark: SparkSession, root: str, tolerance: float = 0.5) -> DataFrame:
+    """Series-weeks where the snapshot and the feed's current values disagree.
+
+    A full outer join on ``(geo, sex, week)`` of the clean snapshot series and the non-NULL current feed
+    values; a key missing on one side is ``snapshot_only`` or ``feed_only``, values further apart than
+    ``tolerance`` are ``different``; agreeing keys give no row.
+    """
+    snap = clean_weekly_series(spark, root).select("geo", "sex", "week", F.col("value").alias("snapshot_value"))
+    fed = current_values(spark, root).where(F.col("value").isNotNull()).select(
+        "geo", "sex", F.col("time_period").alias("week"), F.col("value").alias("feed_value")
+    )
+    joined = snap.join(fed, ["geo", "sex", "week"], "full")
+    status = (
+        F.when(F.col("feed_value").isNull(), F.lit("snapshot_only"))
+        .when(F.col("snapshot_value").isNull(), F.lit("feed_only"))
+        .when(F.abs(F.col("snapshot_value") - F.col("feed_value")) > F.lit(tolerance), F.lit("different"))
+    )
+    return joined.select("geo", "sex", "week", "snapshot_value", "feed_value", status.alias("status")).where(
+        F.col("status").isNotNull()
+    )

@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonscope.functions.cells import lenient_count
-from seasonscope.functions.weeks import column_week_label, label_week_number, label_year, reference_date
+from seasonscope.functions.weeks import (
+    column_week_label,
+    is_iso_week_label,
+    label_week_number,
+    label_year,
+    reference_date,
+)
 
 # Series identifier columns of the wide layout.
 ID_COLUMNS = ("freq", "sex", "unit", "geo")
@@ -131,22 +137,33 @@ def unpivot_weeks(
     return long.where(F.col("cell").isNotNull())
 
 
-def parsed_observations(long: DataFrame, cell: str = "cell") -> DataFrame:
-    """Add the seasonality job's readings of a long frame: ``deaths``, ``year``, ``week_num``, ``date``, ``month``."""
+def parsed_observations(long: DataFrame, cell: str = "cell", strict: bool = False) -> DataFrame:
+    """Add the seasonality job's readings of a long frame: ``deaths``, ``year``, ``week_num``, ``date``, ``month``.
+
+    By default labels are read as the job reads them, without validation (``2020-W99`` lands in 2021). With
+    ``strict``, a label that is not exactly ``YYYY-Www`` naming an existing ISO week gets NULL week number,
+    date and month.
+    """
     week = F.col("week")
+    week_num = label_week_number(week)
+    date = reference_date(week)
+    if strict:
+        valid = is_iso_week_label(week)
+        week_num = F.when(valid, week_num)
+        date = F.when(valid, date)
     return long.select(
         "*",
         lenient_count(F.col(cell)).alias("deaths"),
         label_year(week).alias("year"),
-        label_week_number(week).alias("week_num"),
-        reference_date(week).alias("date"),
+        week_num.alias("week_num"),
+        date.alias("date"),
     ).withColumn("month", F.month("date"))
 
 
-def observations(wide: DataFrame, keys: tuple[str, ...] = ("geo", "sex")) -> DataFrame:
+def observations(wide: DataFrame, keys: tuple[str, ...] = ("geo", "sex"), strict: bool = False) -> DataFrame:
     """Non-NULL cells of the snapshot with the job's readings; ``country`` is the geo code as written."""
     long = unpivot_weeks(wide, keep=keys)
-    parsed = parsed_observations(long)
+    parsed = parsed_observations(long, strict=strict)
     return parsed.withColumnRenamed("geo", "country") if "geo" in keys else parsed
 
 

@@ -131,3 +131,15 @@ def test_season_of_month(spark):
     got = [r[0] for r in df.select(season_of_month(F.col("m"))).collect()]
     assert got == [None, "Winter", "Winter", "Spring", "Spring", "Spring", "Summer", "Summer", "Summer",
                    "Autumn", "Autumn", "Autumn", "Winter", None]
+
+
+def test_strict_labels_null_out_impossible_weeks(spark):
+    from seasonscope.sources.wide import parsed_observations
+
+    # made-up labels, two of them deliberately impossible
+    long = spark.createDataFrame([("2020-W53", "5"), ("2020-W99", "5"), ("2020W12", "5"), ("2021-W01", "5")],
+                                 "week string, cell string")
+    lenient = [r["date"] for r in parsed_observations(long).collect()]
+    strict = [r["date"] for r in parsed_observations(long, strict=True).collect()]
+    assert lenient == [dt.date(2020, 12, 30), dt.date(2021, 11, 17), dt.date(2020, 1, 8), dt.date(2021, 1, 1)]
+    assert strict == [dt.date(2020, 12, 30), None, None, dt.date(2021, 1, 1)]

@@ -1,39 +1,26 @@
-"""Where jobs keep checkpoints and intermediate tables: the cluster's shared checkpoint folder.
+"""Where jobs keep checkpoints and intermediate tables: a folder that all executors share.
 
-The folder comes from the session setting ``spark.checkpoint.dir``. Only a local session without that
-setting gets a fresh private folder; a cluster session without it is an error, because a machine-local
-folder is not visible to other executors.
+It is the session's ``spark.checkpoint.dir``. Without that setting it lies in the session's warehouse folder, which
+executors have to reach in any case.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (setting it up for a local session if needed)."""
-    return ensure_checkpoint_dir(spark)
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder of the session, which is set if it has none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="seasonscope-checkpoints-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or os.path.join(warehouse, "_scratch"))
+    return sc.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared checkpoint folder, for one run of one job."""
-    root = checkpoint_root(spark)
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(ensure_checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")

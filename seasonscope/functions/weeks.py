@@ -28,7 +28,7 @@ SEASON_MONTHS = {
     "Autumn": (9, 10, 11),
 }
 
-ISO_LABEL_PATTERN = r"^[0-9]{4}-W[0-9]{2}$"
+ISO_LABEL_PATTERN = r"^[0-9]{4}-W[0-9]{2}\z"
 
 _COLUMN_LABEL = re.compile(r"w([0-9]{4})_([0-9]{2})")
 

@@ -17,10 +17,6 @@ from seasonscope.sources.feed import FEED_COLUMNS
 
 SERIES_WEEK = ("geo", "sex", "time_period")
 
-# Validation rules in the order they are checked; the first failing rule names the reason.
-VALIDATION_RULES = ("freq", "unit", "sex", "geo", "time_period", "value", "flag")
-
-
 def invalid_reason() -> Column:
     """The first failing validation rule of a feed row, NULL when the row is valid."""
     flag_missing = F.col("obs_flag").eqNullSafe(F.lit(":"))
@@ -28,7 +24,7 @@ def invalid_reason() -> Column:
         F.when(~F.coalesce(F.col("freq") == F.lit("W"), F.lit(False)), F.lit("freq"))
         .when(~F.coalesce(F.col("unit") == F.lit("NR"), F.lit(False)), F.lit("unit"))
         .when(~F.coalesce(F.upper(F.col("sex")).isin("F", "M", "T"), F.lit(False)), F.lit("sex"))
-        .when(~F.coalesce(F.col("geo").rlike(r"^\S(.*\S)?\z"), F.lit(False)), F.lit("geo"))
+        .when(~F.coalesce(F.col("geo").rlike(r"(?U)^\S(.*\S)?\z"), F.lit(False)), F.lit("geo"))
         .when(~is_iso_week_label(F.col("time_period")), F.lit("time_period"))
         .when(F.col("obs_value") < F.lit(0), F.lit("value"))
         .when(F.col("obs_value").isNull() != flag_missing, F.lit("flag"))

@@ -44,16 +44,6 @@ def season_means(monthly: DataFrame, keys: tuple[str, ...] = ("country",)) -> Da
     )
 
 
-def season_values(seasons: tuple[str, ...] = SEASONS) -> Column:
-    """The season columns packed into an ordered array of ``(season, value)`` structs."""
-    return F.array(*[F.struct(F.lit(s).alias("season"), F.col(s).alias("value")) for s in seasons])
-
-
-def season_value(values: Column, season: Column) -> Column:
-    """Look up a season's value in a :func:`season_values` array; NULL when there is no such season."""
-    return F.get(F.filter(values, lambda x: x["season"] == season), 0)["value"]
-
-
 def _extreme_season(values: Column, extreme: Column, names: Column) -> Column:
     # array_position finds the first equal element, so ties go to the earliest season; NULLs never match
     return F.try_element_at(names, F.array_position(values, extreme).cast("int"))

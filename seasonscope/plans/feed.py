@@ -20,7 +20,7 @@ from seasonscope.sources.sinks import write_csv, write_parquet
 from seasonscope.sources.workspace import scratch_folder
 
 # Default moment of the vintage query: 2021-01-01 00:00:00 UTC, in epoch seconds.
-DEFAULT_AS_OF_SECONDS = int(_dt.datetime(2021, 1, 1, tzinfo=_dt.timezone.utc).timestamp())
+DEFAULT_AS_OF = _dt.datetime(2021, 1, 1, tzinfo=_dt.timezone.utc)
 
 
 def valid_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -56,9 +56,12 @@ def feed_latest_values(spark: SparkSession, root: str) -> DataFrame:
     return ops.latest_values(valid_feed(spark, root))
 
 
-def feed_as_of_vintage(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    seconds = DEFAULT_AS_OF_SECONDS if as_of is None else int(as_of.timestamp())
-    return ops.values_as_of(valid_feed(spark, root), F.timestamp_seconds(F.lit(seconds)))
+def feed_as_of_vintage(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Values as they were known at ``as_of``, to the microsecond; a datetime without time zone is UTC."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
+    micros = (as_of - _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc)) // _dt.timedelta(microseconds=1)
+    return ops.values_as_of(valid_feed(spark, root), F.timestamp_micros(F.lit(micros)))
 
 
 def release_row_check(spark: SparkSession, root: str) -> DataFrame:

@@ -31,11 +31,11 @@ class JobOutputs:
     panels: str = "panels"
 
 
-def load_snapshot(spark: SparkSession, source: str | DataFrame) -> DataFrame:
-    """Accept a DataFrame, a Parquet path or a CSV path (``.csv`` suffix or a folder of CSV files)."""
+def load_snapshot(spark: SparkSession, source: str | DataFrame, source_format: str | None = None) -> DataFrame:
+    """Accept a DataFrame or a path; ``source_format`` is ``csv`` or ``parquet``, by default as the path's name says."""
     if isinstance(source, DataFrame):
         return source
-    if source.endswith(".csv") or (os.path.isdir(source) and any(f.endswith(".csv") for f in os.listdir(source))):
+    if (source_format or ("csv" if ".csv" in os.path.basename(source) else "parquet")) == "csv":
         return read_wide_csv(spark, source)
     return read_wide_parquet(spark, source)
 
@@ -47,6 +47,7 @@ def run_seasonality_job(
     output_dir: str,
     threshold: float = ANOMALY_THRESHOLD,
     outputs: JobOutputs = JobOutputs(),
+    source_format: str | None = None,
 ) -> DataFrame:
     """Run the job and return the ranked seasonality table (read back from its written output).
 
@@ -57,7 +58,7 @@ def run_seasonality_job(
     * ``report/``: the text report, UTF-8, one line per row in order;
     * ``panels/``: chart points ``series, date, deaths`` as Parquet, one folder per non-empty panel.
     """
-    wide = load_snapshot(spark, source)
+    wide = load_snapshot(spark, source, source_format)
     obs = observations(wide)
     monthly = monthly_means(obs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -70,7 +71,7 @@ def run_seasonality_job(
     # The report and the returned table derive from the written table, not from a second computation.
     written = read_seasonality_csv(spark, seasonality_path)
     write_text_lines(report_lines(written, names), os.path.join(output_dir, outputs.report))
-    points = series_points(obs).orderBy("panel", "series", "date")
+    points = series_points(obs).repartition("panel", "series").sortWithinPartitions("panel", "series", "date")
     write_parquet(points, os.path.join(output_dir, outputs.panels), partition_by=("panel",))
     return written.orderBy(F.col("seasonality_index").desc_nulls_last(), F.col("country"))
 

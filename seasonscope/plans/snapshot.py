@@ -28,6 +28,7 @@ from seasonscope.operators.seasonality import (
 )
 from seasonscope.plans.job import run_seasonality_job
 from seasonscope.sources import tables
+from seasonscope.sources.sinks import write_parquet, write_text_lines
 from seasonscope.sources.wide import ID_COLUMNS, observations, parsed_observations, unpivot_weeks
 from seasonscope.sources.workspace import scratch_folder
 
@@ -63,14 +64,21 @@ def seasonality_top20(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonality_report(spark: SparkSession, root: str) -> DataFrame:
-    """The report as numbered lines, with country names from the lookup table."""
-    table = seasonality_table(_monthly(spark, root))
-    return report_lines(table, tables.geo_names(spark, root)).orderBy("line_no")
+    """Write the report as UTF-8 text; returns its numbered lines, with country names from the lookup table."""
+    table, out = seasonality_table(_monthly(spark, root)), scratch_folder(spark, "report")
+    write_parquet(report_lines(table, tables.geo_names(spark, root)), f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    write_text_lines(lines, f"{out}/text")
+    return lines.orderBy("line_no")
 
 
 def panel_series(spark: SparkSession, root: str) -> DataFrame:
-    """Chart points per panel, series and date, ordered."""
-    return series_points(observations(tables.snapshot(spark, root))).orderBy("panel", "series", "date")
+    """Write the chart points, one folder per panel that has any; returns them as written, ordered."""
+    out = scratch_folder(spark, "panels")
+    points = series_points(observations(tables.snapshot(spark, root)))
+    write_parquet(points.repartition("panel", "series").sortWithinPartitions("panel", "series", "date"), out, ("panel",))
+    written = spark.read.schema(points.schema).parquet(out)
+    return written.select(*points.columns).orderBy("panel", "series", "date")
 
 
 def wide_to_long(spark: SparkSession, root: str) -> DataFrame:

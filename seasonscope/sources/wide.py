@@ -30,6 +30,10 @@ ID_COLUMNS = ("freq", "sex", "unit", "geo")
 CSV_GEO_COLUMN = "geo\\TIME_PERIOD"
 
 
+#: Groups of week columns that are read separately.
+COLUMN_SCANS = 8
+
+
 def rename_geo(wide: DataFrame) -> DataFrame:
     """Rename the CSV export's ``geo\\TIME_PERIOD`` column to ``geo``; a no-op when it is absent."""
     if CSV_GEO_COLUMN in wide.columns:
@@ -84,17 +88,8 @@ def as_text_weeks(wide: DataFrame, id_columns: tuple[str, ...] = ID_COLUMNS) ->
     )
 
 
-def column_groups(wide: DataFrame, weeks: list[str]) -> list[list[str]]:
-    """Split the week columns into groups that are unpivoted by separate scans.
-
-    Parquet is columnar, so a scan of a group reads only that group's columns. When the input has fewer
-    files than the cluster has cores (a small snapshot stored as one file and one row group, say), splitting
-    the columns lets several tasks decode the same rows in parallel instead of one task decoding every
-    column. Large inputs, spread over at least as many files as there are cores, stay in one group.
-    """
-    cores = wide.sparkSession.sparkContext.defaultParallelism
-    files = max(1, len(wide.inputFiles()))
-    count = max(1, min(len(weeks), cores // files))
+def column_groups(weeks: list[str], count: int) -> list[list[str]]:
+    """Split the week columns into ``count`` groups of neighbours (fewer if there are fewer columns)."""
     size = -(-len(weeks) // count)
     return [weeks[i : i + size] for i in range(0, len(weeks), size)]
 
@@ -112,6 +107,7 @@ def unpivot_weeks(
     keep: tuple[str, ...] = ID_COLUMNS,
     include_null: bool = False,
     id_columns: tuple[str, ...] = ID_COLUMNS,
+    scans: int = COLUMN_SCANS,
 ) -> DataFrame:
     """One row per week cell: the ``keep`` columns, ``week`` (the ``YYYY-Www`` label) and ``cell`` (raw text).
 
@@ -120,14 +116,16 @@ def unpivot_weeks(
 
     Each generator is written as one SQL expression: labels are literals derived from the schema and cells
     are column references, so the plan is built in one call however many week columns there are. The
-    unpivot is narrow (no shuffle); see :func:`column_groups` for how small inputs are spread over cores.
+    unpivot is narrow (no shuffle). The columns are read in ``scans`` groups, each by a scan of its own that decodes
+    only its columns, so tasks stay small however wide the table is. For a derived frame, where every scan would
+    repeat the steps before it, pass 1.
     """
     weeks = week_columns(wide, id_columns)
     if not weeks:
         raise ValueError("the wide table has no week columns besides " + ", ".join(id_columns))
     parts = [
         wide.select(*[F.col(k) for k in keep], F.expr(_inline_expression(group)))
-        for group in column_groups(wide, weeks)
+        for group in column_groups(weeks, scans)
     ]
     long = parts[0]
     for part in parts[1:]:
@@ -165,8 +163,3 @@ def observations(wide: DataFrame, keys: tuple[str, ...] = ("geo", "sex"), strict
     long = unpivot_weeks(wide, keep=keys)
     parsed = parsed_observations(long, strict=strict)
     return parsed.withColumnRenamed("geo", "country") if "geo" in keys else parsed
-
-
-def country_column(geo: str = "geo") -> Column:
-    """The geo code used as the job's country key, unchanged (case-sensitive)."""
-    return F.col(geo).alias("country")

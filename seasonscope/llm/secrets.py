@@ -3,7 +3,8 @@
 The patterns (assigned credentials, access key ids, long hexadecimal strings) always count. The network reads the
 characters of every other long string that mixes letters and digits, with the text around it, and reports those that look
 like credentials. It is trained on labelled findings that ``labelled_findings`` makes up, its scores are calibrated
-on findings held out from training, and the threshold is the highest that still keeps a given recall there.
+on findings held out from training, and the
+threshold is the lowest that rejects as many harmless strings as the strictest one with a given recall.
 """
 
 from __future__ import annotations
@@ -184,8 +185,10 @@ def trained_network(recall: float = 0.95, findings: int = 2400, rounds: int = 6,
         error = 1 / (1 + np.exp(-np.clip(scale * logit + shift, -30, 30))) - truth
         scale, shift = scale - 0.02 * (error * logit).mean(), shift - 0.1 * error.mean()
     network.scale, network.shift = float(scale), float(shift)
-    ranked = np.sort(network.scores(windows[split:])[truth == 1])
-    network.threshold = max(0.5, float(ranked[int((1 - recall) * len(ranked))]))
+    final = network.scores(windows[split:])
+    strictest = np.sort(final[truth == 1])[int((1 - recall) * truth.sum())]
+    rejected = final[(truth == 0) & (final < strictest)]
+    network.threshold = max(0.5, float(rejected.max(initial=0)) + 1e-9)
     return network
 
 

@@ -6,8 +6,8 @@ parity bitmaps (odd sketches): the population count of the XOR of two bitmaps es
 closely, and pairs that can't reach the threshold are dropped before any text is read.
 
 Buckets may hold a large share of the corpus, so pairs are not listed within them. First every member is compared with
-the bucket's smallest member. Once those links have merged most documents, only members that are still apart from that
-one are compared with the members of other components. Chance of missing a link at similarity 0.8: 3 in a million.
+the bucket's hub, the member that meets most others over all its bands: among edited copies that is the original. Once those
+links have merged most documents, only members still apart from the hub are compared with those of other components. Chance of missing a link at similarity 0.8: about 1 in 100,000.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from seasonscope.llm.components import connected_components
 from seasonscope.sources.workspace import scratch_folder
 
 BANDS, ROWS = 32, 5
-SAMPLES = BANDS * ROWS
-SKETCH_BITS = 512
-#: An estimate this far below the wanted similarity rules a pair out: more than six standard errors.
-MARGIN = 0.2
+#: MinHash values per document: the first fill the bands, all of them the sketch.
+SAMPLES = 320
+SKETCH_BITS = 1024
+#: An estimate this far below the wanted similarity rules a pair out: more than four standard errors.
+MARGIN = 0.1
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,13 +84,13 @@ def minhash(hashes: np.ndarray) -> np.ndarray:
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
     keys = np.arange(BANDS, dtype=np.uint64)
-    for column in samples.reshape(BANDS, ROWS).T:
+    for column in samples[: BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = mixed(keys) + column
     return mixed(keys).view(np.int64)
 
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of how many samples fall on each of 512 bits, as 8 integers."""
+    """Parity of how many samples fall on each of 1,024 bits, as 16 integers."""
     bits = mixed(samples + np.arange(SAMPLES, dtype=np.uint64) * _PRIME) % np.uint64(SKETCH_BITS)
     return np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
 
@@ -163,17 +164,22 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
         F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
     ))
     members = classes.select("id", F.explode("bands").alias("key"))
-    shared = members.groupBy("key").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    crowded = kept_at("crowded", members.join(shared.drop("n"), "key").join(classes.select("id", "sketch"), "id"))
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    met = kept_at("met", members.join(shared, "key"))
+    meetings = met.groupBy("id").agg(F.sum("n").alias("meetings"))
+    hubs = met.join(meetings, "id").groupBy("key").agg(
+        F.max(F.struct("meetings", (-F.col("id")).alias("id"))).alias("most")
+    ).select("key", (-F.col("most.id")).alias("hub"))
+    crowded = kept_at("crowded", met.select("id", "key").join(hubs, "key").join(classes.select("id", "sketch"), "id"))
     texts = kept_at("texts", docs.select("doc_id", "text").join(
         crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"
     ))
 
     near = most_different_bits(percent / 100 - MARGIN)
-    hubs = crowded.where("id = hub").select("hub", F.col("sketch").alias("hub_sketch")).distinct()
-    stars = crowded.where("id != hub").select("id", "hub", "sketch").distinct().join(hubs, "hub").where(
+    sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    stars = crowded.where("id != hub").select("id", "hub", "sketch").distinct().join(sketches, "hub").where(
         different_bits("sketch", "hub_sketch") <= near
-    ).select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
+    ).select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     links = kept_at("links", confirmed(stars, texts, size, percent))
     found = connected_components(links, f"{folder}/components")
 

@@ -7,7 +7,8 @@ closely, and pairs that can't reach the threshold are dropped before any text is
 
 Buckets may hold a large share of the corpus, so pairs are not listed within them. First every member is compared with
 the bucket's hub, the member that meets most others over all its bands: among edited copies that is the original. Once those
-links have merged most documents, only members still apart from the hub are compared with those of other components. Chance of missing a link at similarity 0.8: about 1 in 100,000.
+links have merged most documents, only members still apart from the hub are compared with those of other components, each pair in
+the first bucket that both share. Chance of missing a link at similarity 0.8: about 1 in 100,000.
 """
 
 from __future__ import annotations
@@ -170,30 +171,39 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     hubs = met.join(meetings, "id").groupBy("key").agg(
         F.max(F.struct("meetings", (-F.col("id")).alias("id"))).alias("most")
     ).select("key", (-F.col("most.id")).alias("hub"))
-    crowded = kept_at("crowded", met.select("id", "key").join(hubs, "key").join(classes.select("id", "sketch"), "id"))
+    crowded = kept_at("crowded", met.select("id", "key").join(hubs, "key"))
     texts = kept_at("texts", docs.select("doc_id", "text").join(
         crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"
     ))
 
     near = most_different_bits(percent / 100 - MARGIN)
-    sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-    stars = crowded.where("id != hub").select("id", "hub", "sketch").distinct().join(sketches, "hub").where(
+    sketches = classes.select("id", "sketch")
+    hub_sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    stars = crowded.where("id != hub").select("id", "hub").distinct().join(sketches, "id").join(hub_sketches, "hub").where(
         different_bits("sketch", "hub_sketch") <= near
     ).select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     links = kept_at("links", confirmed(stars, texts, size, percent))
     found = connected_components(links, f"{folder}/components")
 
-    labelled = crowded.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     hub_labels = found.select(F.col("id").alias("hub"), F.col("component").alias("hub_component"))
-    apart = labelled.join(hub_labels, "hub", "left").where(
-        F.col("component") != F.coalesce("hub_component", "hub")
-    ).select("key", F.col("id").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
-    others = labelled.where("id != hub").select("key", F.col("id").alias("b"), "component", "sketch")
-    rest = apart.join(
-        others,
-        (apart["key"] == others["key"]) & (F.col("component_a") != F.col("component"))
-        & (different_bits("sketch_a", "sketch") <= near),
-    ).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    labelled = kept_at("labelled", crowded.join(found, "id", "left").join(hub_labels, "hub", "left").select(
+        "key", "id", F.coalesce("component", "id").alias("component"), (F.col("id") == F.col("hub")).alias("is_hub"),
+        (F.coalesce("component", "id") != F.coalesce("hub_component", "hub")).alias("is_apart"),
+    ))
+    unsettled = labelled.where("is_apart").select("key").distinct()
+    open_members = kept_at("open", labelled.where("not is_hub").join(unsettled, "key", "left_semi").join(
+        classes.select("id", "sketch", "bands"), "id"
+    ))
+    side = lambda name: open_members.select([F.col(c).alias(f"{c}_{name}") for c in open_members.columns])
+    rest = side("a").where("is_apart_a").join(
+        side("b"),
+        (F.col("key_a") == F.col("key_b")) & (F.col("component_a") != F.col("component_b"))
+        # Two members that are both apart meet from either side; one of the two meetings is enough.
+        & (~F.col("is_apart_b") | (F.col("id_a") < F.col("id_b")))
+        & (different_bits("sketch_a", "sketch_b") <= near)
+        # They may share many buckets, and are compared in one of them.
+        & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("key_a")),
+    ).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     more = kept_at("more", confirmed(rest, texts, size, percent))
     if not more.isEmpty():
         found = connected_components(links.union(more), f"{folder}/all-components")

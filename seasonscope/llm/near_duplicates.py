@@ -3,7 +3,9 @@
 A document's set holds its distinct shingles of consecutive words. Equal sets form one class, so exact copies cost one
 entry. Classes that agree in a whole band of MinHash values share a bucket. Their MinHash samples are also folded into
 parity bitmaps (odd sketches): the population count of the XOR of two bitmaps estimates a high similarity
-closely, and pairs that can't reach the threshold are dropped before any text is read.
+closely, and pairs that can't reach the threshold are dropped before any text is read. A second bitmap holds the parities of
+the whole set. Two such bitmaps never differ in more bits than the sets in shingles, which bounds the similarity from above:
+for all but very long texts, hardly a pair below the threshold is left to compare.
 
 Buckets may hold a large share of the corpus, so pairs are not listed within them. First every member is compared with
 the bucket's hub, the member that meets most others over all its bands: among edited copies that is the original. Once those
@@ -90,10 +92,14 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
     return mixed(keys).view(np.int64)
 
 
+def parities(values: np.ndarray) -> np.ndarray:
+    """Parity of how many values fall on each of 1,024 bits, as 16 integers."""
+    bits = (values % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(bits, minlength=SKETCH_BITS) & 1).view(np.int64)
+
+
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of how many samples fall on each of 1,024 bits, as 16 integers."""
-    bits = mixed(samples + np.arange(SAMPLES, dtype=np.uint64) * _PRIME) % np.uint64(SKETCH_BITS)
-    return np.packbits(np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).view(np.int64)
+    return parities(mixed(samples + np.arange(SAMPLES, dtype=np.uint64) * _PRIME))
 
 
 def most_different_bits(similarity: float) -> int:
@@ -107,6 +113,15 @@ def different_bits(left: str, right: str) -> Column:
     )
 
 
+def may_be_linked(left: str, right: str, percent: int) -> Column:
+    """Whether the bitmaps of two classes (structs ``sketch, parity, n_shingles``) leave room for the similarity."""
+    total = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    differ = different_bits(f"{left}.parity", f"{right}.parity")
+    return (100 * (total - differ) >= percent * (total + differ)) & (
+        different_bits(f"{left}.sketch", f"{right}.sketch") <= most_different_bits(percent / 100 - MARGIN)
+    )
+
+
 def signatures(docs: DataFrame, size: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -119,10 +134,12 @@ def signatures(docs: DataFrame, size: int) -> DataFrame:
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 "bands": pa.array([None if s is None else band_keys(s) for s in samples], pa.list_(pa.int64())),
                 "sketch": pa.array([None if s is None else odd_sketch(s) for s in samples], pa.list_(pa.int64())),
+                "parity": pa.array([parities(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
             })
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+        sign,
+        "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>, parity array<long>",
     )
 
 
@@ -162,7 +179,8 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
 
     signed = kept_at("signatures", signatures(docs, size))
     classes = kept_at("classes", signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands"),
+        F.first(F.struct("sketch", "parity", "n_shingles")).alias("bitmaps"),
     ))
     members = classes.select("id", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
@@ -176,11 +194,10 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
         crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"
     ))
 
-    near = most_different_bits(percent / 100 - MARGIN)
-    sketches = classes.select("id", "sketch")
-    hub_sketches = classes.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch"))
-    stars = crowded.where("id != hub").select("id", "hub").distinct().join(sketches, "id").join(hub_sketches, "hub").where(
-        different_bits("sketch", "hub_sketch") <= near
+    bitmaps = classes.select("id", "bitmaps")
+    hub_bitmaps = classes.select(F.col("id").alias("hub"), F.col("bitmaps").alias("hub_bitmaps"))
+    stars = crowded.where("id != hub").select("id", "hub").distinct().join(bitmaps, "id").join(hub_bitmaps, "hub").where(
+        may_be_linked("bitmaps", "hub_bitmaps", percent)
     ).select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct()
     links = kept_at("links", confirmed(stars, texts, size, percent))
     found = connected_components(links, f"{folder}/components")
@@ -192,7 +209,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
     ))
     unsettled = labelled.where("is_apart").select("key").distinct()
     open_members = kept_at("open", labelled.where("not is_hub").join(unsettled, "key", "left_semi").join(
-        classes.select("id", "sketch", "bands"), "id"
+        classes.select("id", "bitmaps", "bands"), "id"
     ))
     side = lambda name: open_members.select([F.col(c).alias(f"{c}_{name}") for c in open_members.columns])
     rest = side("a").where("is_apart_a").join(
@@ -200,7 +217,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
         (F.col("key_a") == F.col("key_b")) & (F.col("component_a") != F.col("component_b"))
         # Two members that are both apart meet from either side; one of the two meetings is enough.
         & (~F.col("is_apart_b") | (F.col("id_a") < F.col("id_b")))
-        & (different_bits("sketch_a", "sketch_b") <= near)
+        & may_be_linked("bitmaps_a", "bitmaps_b", percent)
         # They may share many buckets, and are compared in one of them.
         & (F.array_min(F.array_intersect("bands_a", "bands_b")) == F.col("key_a")),
     ).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()

@@ -9,7 +9,7 @@ import numpy as np
 
 from seasonscope.llm.components import connected_components
 from seasonscope.llm.decontamination import leaked_items, without_leaks
-from seasonscope.llm.near_duplicates import near_duplicates, shingles, without_near_duplicates, words_of
+from seasonscope.llm.near_duplicates import near_duplicates, parities, shingles, without_near_duplicates, words_of
 from seasonscope.llm.nearest_vectors import nearest_vectors
 from seasonscope.sources.workspace import scratch_folder
 
@@ -38,6 +38,15 @@ def edited_copies() -> list[tuple]:
                    (5, rows[-15][1], "x"), (None, "One", "x")]
 
 
+def test_parities_never_differ_in_more_bits_than_the_sets_in_values():
+    pick = np.random.default_rng(6)
+    for size in (0, 1, 30, 900, 20_000):
+        left = pick.integers(0, 2**63, size, dtype=np.uint64)
+        right = np.concatenate([left[size // 7 :], pick.integers(0, 2**63, size // 9, dtype=np.uint64)])
+        bits = np.unpackbits((parities(left) ^ parities(right)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(left, right))
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rows = edited_copies()
     sets = [(i, shingles(words_of(t), 2)) for i, t, _ in rows if i is not None]

@@ -87,33 +87,48 @@ def values_as_of(valid: DataFrame, as_of: Column) -> DataFrame:
 def revision_history(valid: DataFrame) -> DataFrame:
     """Versions, changes, first and last value and the size of the revision of every series-week.
 
-    Exact copies are removed first by an aggregation (which collapses them map-side), so a key's window
-    holds one row per distinct version only.
+    Exact copies are removed first. The versions of a series-week are followed within each month of publication, and
+    the months are then put together, so one that is sent again and again is spread over many tasks.
     """
-    versions = valid.dropDuplicates()
+    month = (*SERIES_WEEK, "_month")
     order = [
         F.col("last_update"),
         F.col("release_id"),
         F.col("obs_value").asc_nulls_first(),
         F.col("obs_flag").asc_nulls_first(),
     ]
-    w = Window.partitionBy(*SERIES_WEEK).orderBy(*order)
-    prev = F.lag("obs_value").over(w)
-    changed = F.when(F.row_number().over(w) > 1, (~F.col("obs_value").eqNullSafe(prev)).cast("long"))
-    marked = versions.withColumn("_changed", F.coalesce(changed, F.lit(0)))
-    first = F.min(F.struct(revision_key().alias("k"), "obs_value", "last_update"))
-    last = F.max(F.struct(revision_key().alias("k"), "obs_value", "last_update"))
-    agg = marked.groupBy(*SERIES_WEEK).agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.sum("_changed").alias("changes"),
-        first.alias("_first"),
-        last.alias("_last"),
+    w = Window.partitionBy(*month).orderBy(*order)
+    changed = (F.row_number().over(w) > 1) & ~F.col("obs_value").eqNullSafe(F.lag("obs_value").over(w))
+    version = F.struct(revision_key().alias("k"), "obs_value", "last_update")
+    months = (
+        valid.dropDuplicates()
+        .withColumn("_month", F.date_trunc("month", "last_update"))
+        .withColumn("_changed", changed)
+        .groupBy(*month)
+        .agg(
+            F.count(F.lit(1)).alias("_versions"),
+            F.count_if("_changed").alias("_changes"),
+            F.min(version).alias("_first"),
+            F.max(version).alias("_last"),
+        )
+    )
+    runs = months.groupBy(*SERIES_WEEK).agg(
+        F.sum("_versions").alias("versions"),
+        F.sum("_changes").alias("_changes"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sort_array(
+            F.collect_list(F.struct("_month", F.col("_first.obs_value").alias("a"), F.col("_last.obs_value").alias("b")))
+        ).alias("_months"),
     )
+    later = F.slice("_months", 2, F.size("_months") - 1)
+    earlier = F.slice("_months", 1, F.size("_months") - 1)
+    between = F.filter(F.zip_with(later, earlier, lambda x, y: ~x["a"].eqNullSafe(y["b"])), lambda differs: differs)
     revision = F.col("_last.obs_value") - F.col("_first.obs_value")
-    return agg.select(
+    return runs.select(
         *SERIES_WEEK,
         "versions",
-        "changes",
+        (F.col("_changes") + F.size(between)).alias("changes"),
         F.col("_first.obs_value").alias("first_value"),
         F.col("_first.last_update").alias("first_update"),
         F.col("_last.obs_value").alias("last_value"),
@@ -130,19 +145,40 @@ def publication_lag_seconds() -> Column:
 
 def late_revisions(valid: DataFrame, min_days: int = 365) -> DataFrame:
     """Distinct valid rows published more than ``min_days`` whole days after their week ended."""
-    versions = valid.dropDuplicates()
     lag_days = F.floor(publication_lag_seconds() / F.lit(86400)).cast("int")
-    earliest = F.min("last_update").over(Window.partitionBy(*SERIES_WEEK))
-    return (
-        versions.select(
-            *SERIES_WEEK,
-            "release_id",
-            "last_update",
-            lag_days.alias("lag_days"),
-            "obs_value",
-            (F.col("last_update") <= earliest).alias("is_first"),
-        )
-        .where(F.col("lag_days") > F.lit(min_days))
+    late = valid.where(lag_days > F.lit(min_days)).dropDuplicates()
+    earliest = valid.groupBy(*SERIES_WEEK).agg(F.min("last_update").alias("_earliest"))
+    return late.join(earliest, list(SERIES_WEEK)).select(
+        *SERIES_WEEK,
+        "release_id",
+        "last_update",
+        lag_days.alias("lag_days"),
+        "obs_value",
+        (F.col("last_update") <= F.col("_earliest")).alias("is_first"),
+    )
+
+
+def publication_delays(valid: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per release, how many values it published first, by whole weeks since their ISO week ended.
+
+    A series-week counts once, in the release of its earliest value (of equal times, the smallest release id). The shares
+    are of the release's own first values; releases that only revise have no rows.
+    """
+    first = valid.where(F.col("obs_value").isNotNull()).groupBy(*SERIES_WEEK).agg(
+        F.min(F.struct("last_update", "release_id")).alias("_first")
+    ).select("time_period", "_first.*")
+    weeks = F.floor(publication_lag_seconds() / F.lit(7 * 86400)).cast("int")
+    counts = first.groupBy("release_id", weeks.alias("delay_weeks")).agg(F.count(F.lit(1)).alias("first_values"))
+    whole = Window.partitionBy("release_id")
+    total = F.sum("first_values").over(whole)
+    so_far = F.sum("first_values").over(whole.orderBy("delay_weeks"))
+    return counts.join(releases.select("release_id", "published_at"), "release_id", "left").select(
+        "release_id",
+        "published_at",
+        "delay_weeks",
+        "first_values",
+        (F.col("first_values") / total).alias("share"),
+        (so_far / total).alias("cum_share"),
     )
 
 

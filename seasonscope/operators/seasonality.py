@@ -91,6 +91,22 @@ def seasonality_ranking(
     return seasonality_table(monthly, keys, threshold).orderBy(*ranking_order(keys))
 
 
+def seasonality_by_period(obs: DataFrame, periods: tuple[tuple[int, int], ...]) -> DataFrame:
+    """Peak and trough season of every country in each period of years, with its winter-to-summer ratio.
+
+    ``obs`` has ``country, year, month, deaths``. Each period pools the Januaries, Februaries and Decembers of its own
+    years as winter. Years outside all periods are left out; a country has a row for each period in which it has cells.
+    """
+    year = F.col("year").cast("int")
+    period = F.coalesce(*[F.when(year.between(a, b), F.lit(f"{a}-{b}")) for a, b in periods])
+    keys = ("country", "period")
+    monthly = monthly_means(obs.withColumn("period", period).where(F.col("period").isNotNull()), keys)
+    return peak_and_trough(season_means(monthly, keys)).select(
+        *keys, "max_season", "max_value", "min_season", "min_value", "seasonality_index",
+        F.try_divide("Winter", "Summer").alias("winter_ratio"),
+    )
+
+
 def month_range(monthly: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
     """Highest and lowest monthly mean per key and their gap, largest gap first."""
     ranged = monthly.groupBy(*keys).agg(

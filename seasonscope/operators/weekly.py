@@ -253,6 +253,25 @@ def weekly_excess(
     )
 
 
+def rank_by_excess_rate(excess: DataFrame, population: DataFrame, regions: DataFrame) -> DataFrame:
+    """Regions ranked within their country by total excess per 100,000 inhabitants (dense rank, 1 = highest).
+
+    ``excess`` has ``geo, excess`` per week, ``population`` has ``geo, population``. Regions without excess or without a
+    positive population are neither returned nor ranked. A country's window holds one row per region.
+    """
+    sums = excess.groupBy("geo").agg(F.count(F.lit(1)).alias("weeks"), F.sum("excess").alias("excess"))
+    rated = (
+        sums.join(regions.select("geo", "country"), "geo")
+        .join(population.where(F.col("population") > F.lit(0)), "geo")
+        .withColumn("excess_per_100k", F.col("excess") / F.col("population") * F.lit(100000.0))
+    )
+    w = Window.partitionBy("country").orderBy(F.col("excess_per_100k").desc())
+    return rated.select(
+        "country", "geo", "weeks", "excess", "population", "excess_per_100k",
+        F.dense_rank().over(w).cast("int").alias("rank"),
+    )
+
+
 def monthly_pscores(
     totals: DataFrame, base_years: tuple[int, int] = (2016, 2019), years: tuple[int, int] = (2020, 2024)
 ) -> DataFrame:

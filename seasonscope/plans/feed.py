@@ -80,6 +80,11 @@ def late_revisions(spark: SparkSession, root: str) -> DataFrame:
     return ops.late_revisions(valid_feed(spark, root))
 
 
+def release_publication_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks between a value's ISO week and its first publication, per release, to monitor reporting speed."""
+    return ops.publication_delays(valid_feed(spark, root), tables.releases(spark, root))
+
+
 def revision_by_lag(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_feed(spark, root)
     return ops.revision_by_lag(valid, ops.latest_values(valid, with_versions=False))
@@ -130,8 +135,9 @@ def feed_seasonality_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_series(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct geo codes and series per country (HyperLogLog++, 1% relative standard error)."""
-    valid = resolve_country(valid_feed(spark, root), tables.geo_names(spark, root), tables.geo_regions(spark, root))
-    return valid.groupBy("country").agg(
+    series = valid_feed(spark, root).select("geo", "sex").distinct()
+    located = resolve_country(series, tables.geo_names(spark, root), tables.geo_regions(spark, root))
+    return located.groupBy("country").agg(
         F.approx_count_distinct("geo", 0.01).alias("approx_geos"),
         F.approx_count_distinct(F.struct("geo", "sex"), 0.01).alias("approx_series"),
     )

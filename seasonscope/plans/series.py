@@ -13,6 +13,7 @@ from seasonscope.operators.models import approx_quantiles, seasonal_trend_baseli
 from seasonscope.operators.population import annual_points, interpolate_weekly
 from seasonscope.plans.feed import current_values
 from seasonscope.sources import tables
+from seasonscope.sources.wide import select_years
 
 
 def clean_weekly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +24,11 @@ def _totals(spark: SparkSession, root: str) -> DataFrame:
     return weekly.total_series(clean_weekly_series(spark, root))
 
 
+def _recent_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total series of the years that baselines and excess are taken from; other week columns aren't read."""
+    return weekly.total_series(weekly.weekly_values(select_years(tables.snapshot(spark, root), 2015, 2025)))
+
+
 def rolling_4week_mean(spark: SparkSession, root: str) -> DataFrame:
     return weekly.rolling_mean(clean_weekly_series(spark, root), weeks=4)
 
@@ -64,11 +70,23 @@ def season_year_means(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_excess_deaths(spark: SparkSession, root: str) -> DataFrame:
-    return weekly.weekly_excess(_totals(spark, root))
+    return weekly.weekly_excess(_recent_totals(spark, root))
+
+
+def region_excess_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Regions ranked within their country by excess deaths of 2020-2024 per 100,000 inhabitants."""
+    yearly = (
+        tables.geo_population(spark, root)
+        .where((F.col("sex") == F.lit("T")) & F.col("year").between(2020, 2024))
+        .groupBy("geo", "year")
+        .agg(F.avg("persons").alias("persons"))
+    )
+    population = yearly.groupBy("geo").agg(F.avg("persons").alias("population"))
+    return weekly.rank_by_excess_rate(weekly_excess_deaths(spark, root), population, tables.geo_regions(spark, root))
 
 
 def monthly_pscore(spark: SparkSession, root: str) -> DataFrame:
-    return weekly.monthly_pscores(_totals(spark, root))
+    return weekly.monthly_pscores(_recent_totals(spark, root))
 
 
 def spike_weeks(spark: SparkSession, root: str) -> DataFrame:
@@ -141,7 +159,7 @@ def approx_weekly_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def expected_deaths_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Trend-plus-seasonal regression baseline fitted on 2015-2019, with the excess of 2020-2024."""
-    return seasonal_trend_baseline(_totals(spark, root))
+    return seasonal_trend_baseline(_recent_totals(spark, root))
 
 
 def stratified_series_sample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:

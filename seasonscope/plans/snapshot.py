@@ -22,6 +22,7 @@ from seasonscope.operators.seasonality import (
     monthly_means,
     ranking_order,
     season_means,
+    seasonality_by_period,
     seasonality_ranking,
     seasonality_table,
     top_k,
@@ -134,6 +135,12 @@ def seasonality_by_sex(spark: SparkSession, root: str) -> DataFrame:
     return seasonality_table(_monthly_by_sex(spark, root), keys=("country", "sex"))
 
 
+def seasonality_shift_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonality of every country in 2000-2009, 2010-2019 and 2020-2024, to see whether winter peaks weaken."""
+    cells = observations(tables.snapshot(spark, root))
+    return seasonality_by_period(cells, periods=((2000, 2009), (2010, 2019), (2020, 2024)))
+
+
 def region_rank_within_country(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked by seasonality index within their country (dense rank, 1 = largest)."""
     table = seasonality_table(_monthly(spark, root)).where(F.col("seasonality_index").isNotNull())

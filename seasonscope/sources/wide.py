@@ -63,6 +63,16 @@ def week_columns(wide: DataFrame, id_columns: tuple[str, ...] = ID_COLUMNS) -> l
     return [c for c in wide.columns if c not in id_columns]
 
 
+def select_years(wide: DataFrame, first: int, last: int, id_columns: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
+    """The identifiers and the week columns of the years ``first`` to ``last``, so that a scan reads no others.
+
+    A snapshot without such weeks keeps its first week column, since an unpivot needs one.
+    """
+    weeks = week_columns(wide, id_columns)
+    wanted = [c for c in weeks if str(first) <= column_week_label(c)[:4] <= str(last)] or weeks[:1]
+    return wide.select(*[quote_identifier(c) for c in wide.columns if c in id_columns or c in set(wanted)])
+
+
 def quote_identifier(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -59,6 +59,21 @@ def test_as_of_after_everything_equals_latest(spark, root):
     assert vintage.exceptAll(latest).count() == 0 and latest.exceptAll(vintage).count() == 0
 
 
+def test_history_of_a_series_week_sent_hundreds_of_times(spark):
+    values = [None if k % 50 == 0 else float(k // 7) for k in range(400)]
+    rows = [(k, 1_600_000_000 + 86_400 * k, v) for k, v in enumerate(values)] * 2
+    feed = spark.createDataFrame(rows, "release_id long, seconds long, obs_value double").select(
+        "release_id", F.timestamp_seconds("seconds").alias("last_update"), F.lit("W").alias("freq"), F.lit("T").alias("sex"),
+        F.lit("NR").alias("unit"), F.lit("PL").alias("geo"), F.lit("2020-W01").alias("time_period"), "obs_value",
+        F.when(F.col("obs_value").isNull(), ":").alias("obs_flag"),
+    )
+    row = ops.revision_history(ops.valid_rows(feed)).first()
+    assert row.versions == 400
+    assert row.changes == sum(a != b for a, b in zip(values, values[1:]))
+    assert (row.first_value, row.last_value, row.revision) == (None, 57.0, None)
+    assert {r.is_first for r in ops.late_revisions(ops.valid_rows(feed)).collect()} == {False}
+
+
 def test_upsert_is_idempotent_and_order_free(spark, root, tmp_path):
     feed = tables.feed(spark, root)
     releases = tables.releases(spark, root)

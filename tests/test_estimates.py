@@ -215,3 +215,26 @@ def test_approximate_profile_neighbours_recall(spark, root):
     assert all(k != o for k, o in got_pairs)
     assert len(exact_pairs & got_pairs) >= 0.8 * len(exact_pairs)
     assert got.groupby(["geo", "sex"]).size().max() <= 5
+
+
+def test_profile_neighbours_among_many_series(spark):
+    """10,000 made-up series, a hundred of them equal: the exact search is exact, the other one finds most."""
+    from seasonscope.operators.similarity import nearest_profiles
+
+    rng = np.random.default_rng(7)
+    winter = np.cos(np.arange(12) / 6 * np.pi) * rng.normal(0.15, 0.05, (10_000, 1))
+    months = 1 + winter + rng.normal(0, 0.03, (10_000, 12))
+    months[:100] = months[0]
+    frame = pd.DataFrame(months, columns=[f"m{m}" for m in range(1, 13)])
+    frame["geo"], frame["sex"] = [f"G{i:05d}" for i in range(len(frame))], "T"
+    profiles = spark.createDataFrame(frame)
+    exact = nearest_profiles(profiles).toPandas()
+    found = nearest_profiles(profiles, exact=False).toPandas()
+    pairs = set(zip(exact.geo, exact.other_geo))
+    assert len(pairs & set(zip(found.geo, found.other_geo))) >= 0.8 * len(pairs)
+    partners = exact.sort_values("rank").groupby("geo")["other_geo"].agg(list)
+    unit = months / np.linalg.norm(months, axis=1, keepdims=True)
+    for i in range(0, len(frame), 37):
+        cosines = np.round(unit @ unit[i], 13)
+        cosines[i] = -1
+        assert partners[f"G{i:05d}"] == [f"G{j:05d}" for j in np.argsort(-cosines, kind="stable")[:5]]

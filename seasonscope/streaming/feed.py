@@ -2,15 +2,15 @@
 
 Three jobs share one pattern:
 
-* the feed is read with the file stream source (a folder of Parquet files, or a glob), optionally a few
-  files per micro-batch;
+* the feed is read with the file stream source (a folder of Parquet files, or a glob), ``files_per_batch``
+  files in each micro-batch;
 * state is kept by Spark's streaming aggregation, with no watermark: a row is never dropped for being
   late, it is compared like any other (state grows with the number of keys, which is the size of the
   current-values table itself);
-* each micro-batch's changed rows go to a *changelog sink*: a Parquet folder per batch id, written with
-  overwrite. A replayed micro-batch (after a failure or a restart from the checkpoint) rewrites exactly the
-  same folder, so the sink ends in the same state however often the job is stopped. Readers resolve the
-  changelog to one row per key.
+* each micro-batch's changed values are merged into the stored table of current values, which holds one row per
+  series-week and knows the micro-batches it has seen: one that is replayed after a stop is skipped;
+* the daily counts are small and go to a *changelog*: a Parquet folder per micro-batch, which a replay writes again
+  identically. Its reader takes the latest row per key.
 
 The checkpoint folder holds source offsets and state; together with the idempotent sink this gives
 exactly-once results. Use a shared folder (for example under ``spark.checkpoint.dir``) on a cluster.
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 from seasonscope.functions.weeks import label_iso_monday, utc_day
 from seasonscope.operators.feed import SERIES_WEEK, invalid_reason, revision_key, valid_rows
 from seasonscope.operators.geo import trim_white
+from seasonscope.sources.current_values import CurrentValuesTable
 from seasonscope.sources.feed import FEED_SCHEMA
 
 BATCH = "batch"
+FILES_PER_BATCH = 100
 
 
 def single_file_source(path: str) -> str:
@@ -38,28 +39,14 @@ def single_file_source(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+def read_feed_stream(spark: SparkSession, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return spark.readStream.schema(FEED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def _batch_folder(sink: str, batch_id: int) -> str:
     return os.path.join(sink, f"{BATCH}={batch_id}")
 
 
-def _committed(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the changelog (optionally only of batches before ``before``), or None before the first batch."""
-    try:
-        rows = spark.read.parquet(sink)
-    except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-    return rows if before is None else rows.where(F.col(BATCH) < F.lit(before))
-
-
 class ChangelogSink:
     """``foreachBatch`` target writing each micro-batch to its own folder, replacing it on replay."""
 
@@ -85,41 +72,48 @@ def latest_value_updates(stream: DataFrame) -> DataFrame:
     return valid_rows(stream).groupBy(*SERIES_WEEK).agg(F.max(revision_key()).alias("win"))
 
 
+def _current(updates: DataFrame) -> DataFrame:
+    return updates.select(
+        *SERIES_WEEK,
+        F.col("win.obs_value").alias("value"),
+        F.col("win.obs_flag").alias("flag"),
+        F.col("win.last_update").alias("last_update"),
+        F.col("win.release_id").alias("release_id"),
+    )
+
+
+class CurrentValuesSink:
+    """``foreachBatch`` target merging each micro-batch into the table of current values, once."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        table = CurrentValuesTable(batch.sparkSession, self.path)
+        if not table.has_batch(batch_id):
+            table.merge(_current(batch), batch_id=batch_id)
+
+
 def start_latest_values(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Start the latest-value job with an ``availableNow`` trigger (consume what exists, then stop)."""
     updates = latest_value_updates(read_feed_stream(spark, source, files_per_batch))
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(ChangelogSink(sink))
+        .foreachBatch(CurrentValuesSink(sink))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_latest_values(spark: SparkSession, sink: str) -> DataFrame:
-    """Resolve the latest-value changelog: one row per series-week with the greatest revision."""
-    rows = _committed(spark, sink)
-    if rows is None:
-        raise ValueError(f"no micro-batch has been written to {sink}")
-    best = rows.groupBy(*SERIES_WEEK).agg(F.max("win").alias("win"))
-    return best.select(
-        *SERIES_WEEK,
-        F.col("win.obs_value").alias("value"),
-        F.col("win.obs_flag").alias("flag"),
-        F.col("win.last_update").alias("last_update"),
-        F.col("win.release_id").alias("release_id"),
-    )
-
-
 def latest_values_job(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Run the latest-value job until the source is consumed and return the resolved sink."""
+    """Run the latest-value job until the source is consumed and return its table."""
     run_to_completion(start_latest_values(spark, source, sink, checkpoint, files_per_batch))
-    return read_latest_values(spark, sink)
+    return CurrentValuesTable(spark, sink).read()
 
 
 # --- rows per publication day and kind of geographic unit ---------------------------------------------
@@ -145,7 +139,7 @@ def start_daily_counts(
     names: DataFrame,
     sink: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     updates = daily_count_updates(read_feed_stream(spark, source, files_per_batch), names)
     return (
@@ -159,10 +153,7 @@ def start_daily_counts(
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Resolve the daily-count changelog: latest counts per (day, kind, release), summed per (day, kind)."""
-    rows = _committed(spark, sink)
-    if rows is None:
-        raise ValueError(f"no micro-batch has been written to {sink}")
-    latest = rows.groupBy("day", "kind", "release_id").agg(
+    latest = spark.read.parquet(sink).groupBy("day", "kind", "release_id").agg(
         F.max(F.struct(BATCH, "rows", "valid_rows")).alias("_last")
     )
     return latest.groupBy("day", "kind").agg(
@@ -176,91 +167,58 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 class MonthlyMeansSink:
-    """Keep the latest values and restate monthly sums per (geo, sex, month) after every micro-batch.
+    """Keep the current values, and restate the sums per (geo, sex, month) with every micro-batch.
 
-    For every key whose winner changed, the superseded value is retracted and the new one added, so a
-    revision never counts twice. Only batches before the current one are read, so a replayed batch
-    computes and overwrites exactly what it wrote before.
+    Where a current value changes, the old one is taken out of its month and the new one put in. The restated sums are a
+    small table of their own; the commit of the current values names its folder, so both change together or not at all.
     """
 
-    def __init__(self, latest_sink: str, monthly_sink: str):
-        self.latest_sink = latest_sink
-        self.monthly_sink = monthly_sink
+    def __init__(self, path: str):
+        self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Materialize the micro-batch once; everything below reads the written folder.
-        current_folder = _batch_folder(self.latest_sink, batch_id)
-        batch.write.mode("overwrite").parquet(current_folder)
-        written = spark.read.parquet(current_folder)
-        month = F.month(label_iso_monday(F.col("time_period")))
-        new = written.select(*SERIES_WEEK, F.col("win.obs_value").alias("_v"))
-        contributions = new.select("geo", "sex", month.alias("month"), "_v", F.lit(1).alias("_sign"))
-        earlier = _committed(spark, self.latest_sink, before=batch_id)
-        if earlier is not None:
-            old = (
-                earlier.join(new.select(*SERIES_WEEK), list(SERIES_WEEK), "left_semi")
-                .groupBy(*SERIES_WEEK)
-                .agg(F.max("win").alias("win"))
-                .select(*SERIES_WEEK, F.col("win.obs_value").alias("_v"))
-            )
-            retracted = old.select("geo", "sex", month.alias("month"), "_v", F.lit(-1).alias("_sign"))
-            contributions = contributions.unionByName(retracted)
-        delta = (
-            contributions.where(F.col("_v").isNotNull())
-            .groupBy("geo", "sex", "month")
-            .agg(F.sum(F.col("_v") * F.col("_sign")).alias("_dsum"), F.sum("_sign").alias("_dn"))
-        )
-        previous = _committed(spark, self.monthly_sink, before=batch_id)
-        prev_sum = F.lit(0.0)
-        prev_n = F.lit(0)
-        if previous is not None:
-            prev = previous.groupBy("geo", "sex", "month").agg(
-                F.max(F.struct(BATCH, "sum_values", "n_values")).alias("_p")
-            )
-            delta = delta.join(prev, ["geo", "sex", "month"], "left")
-            prev_sum = F.coalesce(F.col("_p.sum_values"), F.lit(0.0))
-            prev_n = F.coalesce(F.col("_p.n_values"), F.lit(0))
-        restated = delta.select(
+        spark, table = batch.sparkSession, CurrentValuesTable(batch.sparkSession, self.path)
+        if table.has_batch(batch_id):
+            return
+        changed_path = os.path.join(self.path, table.new_folder("changed"))
+        _current(batch).write.parquet(changed_path)
+        changed = spark.read.parquet(changed_path)
+        replaced = table.read().join(changed.select(*SERIES_WEEK), list(SERIES_WEEK), "left_semi")
+        moves = changed.withColumn("n", F.lit(1)).unionByName(replaced.withColumn("n", F.lit(-1)))
+        sums = moves.where("value IS NOT NULL").select(
             "geo",
             "sex",
-            "month",
-            (prev_sum + F.col("_dsum")).alias("sum_values"),
-            (prev_n + F.col("_dn")).cast("long").alias("n_values"),
+            F.month(label_iso_monday(F.col("time_period"))).alias("month"),
+            (F.col("value") * F.col("n")).alias("sum_values"),
+            F.col("n").cast("long").alias("n_values"),
+        )
+        before = table.summary()
+        if before is not None:
+            sums = sums.unionByName(spark.read.parquet(os.path.join(self.path, before)))
+        summary = table.new_folder("months")
+        restated = sums.groupBy("geo", "sex", "month").agg(
+            F.sum("sum_values").alias("sum_values"), F.sum("n_values").alias("n_values")
         )
-        restated.write.mode("overwrite").parquet(_batch_folder(self.monthly_sink, batch_id))
+        restated.write.parquet(os.path.join(self.path, summary))
+        table.merge(changed, batch_id=batch_id, summary=summary)
 
 
 def start_monthly_means(
-    spark: SparkSession,
-    source: str,
-    latest_sink: str,
-    monthly_sink: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
+    spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     updates = latest_value_updates(read_feed_stream(spark, source, files_per_batch))
     return (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(MonthlyMeansSink(latest_sink, monthly_sink))
+        .foreachBatch(MonthlyMeansSink(sink))
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_monthly_means(spark: SparkSession, monthly_sink: str) -> DataFrame:
-    """Resolve the monthly changelog: the latest sums per (geo, sex, month), months without values dropped."""
-    rows = _committed(spark, monthly_sink)
-    if rows is None:
-        raise ValueError(f"no micro-batch has been written to {monthly_sink}")
-    latest = rows.groupBy("geo", "sex", "month").agg(
-        F.max(F.struct(BATCH, "sum_values", "n_values")).alias("_l")
-    )
-    return latest.where(F.col("_l.n_values") > F.lit(0)).select(
-        "geo",
-        "sex",
-        "month",
-        F.col("_l.n_values").alias("n_values"),
-        (F.col("_l.sum_values") / F.col("_l.n_values")).alias("avg_deaths"),
+def read_monthly_means(spark: SparkSession, sink: str) -> DataFrame:
+    """The means as of the last micro-batch; months without values are left out."""
+    sums = spark.read.parquet(os.path.join(sink, CurrentValuesTable(spark, sink).summary()))
+    return sums.where("n_values > 0").select(
+        "geo", "sex", "month", "n_values", (F.col("sum_values") / F.col("n_values")).alias("avg_deaths")
     )

@@ -13,6 +13,7 @@ from seasonscope.operators import feed as ops
 from seasonscope.plans import loading
 from seasonscope.plans.feed import ingest_feed
 from seasonscope.sources import tables
+from seasonscope.sources.current_values import CurrentValuesTable, upsert
 from seasonscope.streaming import feed as streams
 from tests.conftest import data_root
 
@@ -83,7 +84,7 @@ def test_upsert_is_idempotent_and_order_free(spark, root, tmp_path):
     latest = ops.latest_values(ops.valid_rows(feed), with_versions=False)
     assert once.exceptAll(latest).count() == 0 and latest.exceptAll(once).count() == 0
     # applying every release again changes nothing
-    again = loading.upsert(once, ops.latest_values(ops.valid_rows(feed), with_versions=False))
+    again = upsert(once, ops.latest_values(ops.valid_rows(feed), with_versions=False))
     assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
     # one commit with everything gives the same table
     single = loading.load_releases(spark, feed, releases, str(tmp_path / "b"), releases_per_commit=10_000,
@@ -97,7 +98,7 @@ def test_incremental_load_resumes(spark, root, tmp_path):
     whole = loading.load_releases(spark, feed, releases, str(tmp_path / "whole"), releases_per_commit=1)
     target = str(tmp_path / "stopped")
     loading.load_releases(spark, feed, releases, target, releases_per_commit=1, max_commits=1)
-    assert loading.CurrentValuesTable(spark, target).log().count() == 1
+    assert CurrentValuesTable(spark, target).log().count() == 1
     resumed = loading.load_releases(spark, feed, releases, target, releases_per_commit=1)
     cols = ["release_id", "published_at", "seq", "rows_loaded"]
     assert resumed.log().select(cols).exceptAll(whole.log().select(cols)).count() == 0
@@ -119,7 +120,7 @@ def _stage(spark, root, folder, chunks=4):
 def test_stream_matches_batch_over_several_micro_batches(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"))
     result = streams.latest_values_job(spark, source, str(tmp_path / "sink"), str(tmp_path / "ck"), files_per_batch=1)
-    batches = spark.read.parquet(str(tmp_path / "sink")).select("batch").distinct().count()
+    batches = CurrentValuesTable(spark, str(tmp_path / "sink")).commits().select("batch_id").distinct().count()
     assert batches >= 4
     latest = ops.latest_values(ops.valid_rows(tables.feed(spark, root)), with_versions=False)
     assert result.exceptAll(latest).count() == 0 and latest.exceptAll(result).count() == 0
@@ -142,9 +143,7 @@ def test_stream_restart_ends_like_one_run(spark, root, tmp_path):
 def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"), chunks=5)
     monthly = str(tmp_path / "monthly")
-    query = streams.start_monthly_means(
-        spark, source, str(tmp_path / "latest"), monthly, str(tmp_path / "ck"), files_per_batch=1
-    )
+    query = streams.start_monthly_means(spark, source, monthly, str(tmp_path / "ck"), files_per_batch=1)
     streams.run_to_completion(query)
     got = streams.read_monthly_means(spark, monthly)
     from seasonscope.functions.weeks import label_iso_monday
@@ -161,3 +160,24 @@ def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path)
         (got["n_values"] != expected["n_values"]) | (F.abs(got["avg_deaths"] - expected["avg_deaths"]) > 1e-6)
     )
     assert bad.count() == 0
+
+
+def test_commit_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    table = CurrentValuesTable(spark, str(tmp_path / "table"))
+    schema = "geo string, sex string, time_period string, value double, flag string, seconds long, release_id long"
+
+    def values(*rows):
+        frame = spark.createDataFrame(list(rows), schema)
+        return frame.select("geo", "sex", "time_period", "value", "flag",
+                            F.timestamp_seconds("seconds").alias("last_update"), "release_id")
+
+    table.merge(values(("PL", "T", "2019-W01", 1.0, None, 10, 1), ("PL", "T", "2020-W01", 2.0, None, 10, 1)))
+    table.merge(values(("PL", "T", "2020-W01", 3.0, None, 20, 2), ("PL", "T", "2020-W02", 4.0, None, 20, 2)), batch_id=7)
+    table.merge(values(("PL", "T", "2020-W01", 9.0, None, 5, 3)))
+    assert {(r.time_period, r.value) for r in table.read().collect()} == {
+        ("2019-W01", 1.0), ("2020-W01", 3.0), ("2020-W02", 4.0)}
+    touched = {r.version: {p.year for p in r.parts} for r in table.commits().collect()}
+    assert touched == {1: {2019, 2020}, 2: {2020}, 3: {2020}}
+    assert table.has_batch(7) and not table.has_batch(8)
+    table.merge(values())
+    assert table.read().count() == 3

@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder; returns the packed pieces."""
+    """Apply all stages to the table ``documents`` of a folder; returns the packed pieces with their token ids."""
     docs, folder = table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")

@@ -10,7 +10,6 @@ Every task packs the documents it reads: nothing is shuffled, and memory holds o
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,8 +24,8 @@ POOLED_PIECES = 4096
 END_ID = 0
 
 _PIECES = pa.schema([
-    (name, pa.int64())
-    for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
 ])
 
 
@@ -65,9 +64,10 @@ def balance(lengths: list[int], capacity: int, costs: Costs = Costs()) -> list[t
 
 def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 1024, end_id: int = END_ID,
                    costs: Costs = Costs()) -> DataFrame:
-    """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``.
 
-    ``start`` counts the document's ids before the piece, ``doc_tokens`` all its ids with ``end_id``, which closes each
+    ``ids`` holds the piece's token ids as little-endian unsigned 32-bit integers; a sequence is the ``ids`` of its pieces,
+    joined by ``offset``. ``start`` counts the document's ids before the piece, ``doc_tokens`` all its ids with ``end_id``, which closes each
     document, so a null or empty text gives one piece of one token. Repeated rows are packed each; a null ``doc_id``
     stays null; an empty table gives no rows; other columns are ignored. Sequence ids are unique, not consecutive.
     """
@@ -80,14 +80,14 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 102
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
-                [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)], schema=_PIECES
+                [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), _PIECES.types, strict=True)],
+                schema=_PIECES,
             )
 
         def packed(pool: list[tuple]) -> Iterator[tuple]:
             for k, start, length, to, offset in balance([len(p[2]) // 4 for p in pool], capacity, costs):
                 doc_id, before, ids, total = pool[k]
-                crc = zlib.crc32(ids[start * 4 : (start + length) * 4])
-                yield doc_id, before + start, length, crc, total, sequence + to, offset
+                yield doc_id, before + start, length, ids[start * 4 : (start + length) * 4], total, sequence + to, offset
 
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
@@ -95,9 +95,11 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 102
                 total = len(ids) // 4
                 full = total // capacity * capacity
                 for start in range(0, full, capacity):
-                    crc = zlib.crc32(ids[start * 4 : (start + capacity) * 4])
-                    rows.append((doc_id, start, capacity, crc, total, sequence, 0))
+                    rows.append((doc_id, start, capacity, ids[start * 4 : (start + capacity) * 4], total, sequence, 0))
                     sequence += 1
+                    if len(rows) >= POOLED_PIECES:
+                        yield table(rows)
+                        rows = []
                 if full < total:
                     pool.append((doc_id, full, ids[full * 4 :], total))
                 if len(pool) >= POOLED_PIECES:
@@ -111,5 +113,5 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 102
             yield table(rows)
 
     return docs.select("doc_id", "text").mapInArrow(
-        pieces, ", ".join(f"{name} long" for name in _PIECES.names)
+        pieces, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seasonscope.llm.decontamination import leaked_items
 from seasonscope.llm.main_text import main_texts
@@ -31,8 +32,10 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of 1,024 tokens."""
-    return pack_documents(table(spark, folder, "documents"))
+    """All documents packed into training sequences of 1,024 tokens; ``ids_crc32`` is the CRC-32 of each piece's ids."""
+    return pack_documents(table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,12 +68,12 @@ def test_store_reads_back_every_document(spark, docs):
 def test_packing_places_every_token_once(docs):
     pieces, sequences = {}, {}
     for r in pack_documents(docs, capacity=64).collect():
-        pieces.setdefault(r.doc_id, []).append((r.start, r.length, r.ids_crc32, r.doc_tokens))
+        pieces.setdefault(r.doc_id, []).append((r.start, r.length, np.frombuffer(r.ids, "<u4").tolist(), r.doc_tokens))
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
     for doc_id, own in pieces.items():
         ids, at = expected_ids(TEXTS[3 if doc_id is None else doc_id]) + [0], 0
         for start, length, found, total in sorted(own):
-            assert (start, found, total) == (at, crc(ids[start : start + length]), len(ids))
+            assert (start, found, total) == (at, ids[start : start + length], len(ids))
             at += length
         assert at == len(ids)
     assert len(pieces) == len(TEXTS)

@@ -28,6 +28,11 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 _SPLIT_NAME = re.compile(r"[^a-z]+")
 #: Elements whose content is not text to read.
 _SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "textarea", "select", "title"}
+#: Those of them after which a page goes on even if they are never closed.
+_MAY_STAY_OPEN = ("svg", "object", "canvas", "select")
+_MAY_STAY_OPEN_TAG = re.compile(
+    rf"<(/?)({'|'.join(_MAY_STAY_OPEN)})(?=[\s/>])((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE
+)
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
@@ -36,13 +41,29 @@ _INLINE = {
 _ENDS_PARAGRAPH = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 
+def closed_elements(page: str) -> dict[int, int]:
+    """Where the content of each svg, object, canvas and select begins, and where its own end tag ends.
+
+    Elements without an end tag of their own are left out, and so is a self-closed svg.
+    """
+    opened, ends = {name: [] for name in _MAY_STAY_OPEN}, {}
+    for tag in _MAY_STAY_OPEN_TAG.finditer(page):
+        name = tag[2].lower()
+        if tag[1]:
+            if opened[name]:
+                ends[opened[name].pop()] = tag.end()
+        elif name != "svg" or not tag[3].endswith("/"):
+            opened[name].append(tag.end())
+    return ends
+
+
 def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     """Leaf blocks in page order: the parts of the tag path above each, and its text.
 
     Character references are decoded and white space is turned into single spaces. Unclosed tags are tolerated: a
     closing tag ends everything opened since, and a new paragraph or list item ends the one before.
     """
-    blocks, parts, stack, at = [], [], [], 0
+    blocks, parts, stack, at, closed = [], [], [], 0, None
     page = page or ""
 
     def finish() -> None:
@@ -60,8 +81,12 @@ def blocks_of(page: str | None) -> list[tuple[tuple[str, ...], str]]:
         if not name:
             continue
         if name in _SKIPPED and not tag[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            if name in _MAY_STAY_OPEN:
+                closed = closed_elements(page) if closed is None else closed
+                at = closed.get(at, at)
+            else:
+                end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
             parts.append(" ")
             continue
         if name in _INLINE:

@@ -90,7 +90,7 @@ class Postings:
 
 @dataclass
 class ItemIndex:
-    """Inverted index of test items; those of more than 64 words are indexed in parts."""
+    """Inverted index of test items; those of more than 64 words are indexed in parts, the last 64 words among them."""
 
     items: list[tuple[int, str]]
     threshold: float
@@ -103,7 +103,7 @@ class ItemIndex:
             (k, words[at : at + STEP])
             for k, (_, text) in enumerate(self.items)
             for words in [words_of(text)]
-            for at in range(0, max(1, len(words) - STEP // 2), STEP)
+            for at in sorted({*range(0, max(1, len(words) - STEP // 2), STEP), max(0, len(words) - STEP)})
             if words
         ]
         self.owner = np.array([k for k, _ in parts], dtype=np.int64)

@@ -108,3 +108,11 @@ def test_leaked_items_are_found_and_clean_documents_stay(spark):
     clean = without_leaks(table, benchmark)
     assert clean.columns == table.columns and clean.count() == len(docs) - len(expected)
     assert leaked_items(table, benchmark.limit(0)).count() == 0
+
+
+def test_the_end_of_a_long_item_is_found(spark):
+    words = [f"w{k}" for k in range(96)]
+    item = " ".join(words[:90]) + "\n" + " ".join(words[90:])
+    docs = spark.createDataFrame([(1, "before it " + " ".join(words[26:]) + " after it"), (2, "w1 w2")], "doc_id long, text string")
+    found = leaked_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]

@@ -166,6 +166,13 @@ def labelled_findings(n: int, random: np.random.Generator) -> tuple[list[tuple[s
     return findings, labels
 
 
+def lowest_threshold(scores: np.ndarray, truth: np.ndarray, recall: float) -> float:
+    """The lowest threshold, from 0.5 on, that rejects as much as the strictest one with this recall; never above that one."""
+    strictest = np.sort(scores[truth == 1])[int((1 - recall) * truth.sum())]
+    rejected = scores[(truth == 0) & (scores < strictest)]
+    return min(float(strictest), max(0.5, float(rejected.max(initial=0)) + 1e-9))
+
+
 @lru_cache(maxsize=2)
 def trained_network(recall: float = 0.95, findings: int = 2400, rounds: int = 6, seed: int = 7) -> CharacterNetwork:
     """Train on three quarters of the labelled findings; calibrate and set the threshold on the rest."""
@@ -185,10 +192,7 @@ def trained_network(recall: float = 0.95, findings: int = 2400, rounds: int = 6,
         error = 1 / (1 + np.exp(-np.clip(scale * logit + shift, -30, 30))) - truth
         scale, shift = scale - 0.02 * (error * logit).mean(), shift - 0.1 * error.mean()
     network.scale, network.shift = float(scale), float(shift)
-    final = network.scores(windows[split:])
-    strictest = np.sort(final[truth == 1])[int((1 - recall) * truth.sum())]
-    rejected = final[(truth == 0) & (final < strictest)]
-    network.threshold = max(0.5, float(rejected.max(initial=0)) + 1e-9)
+    network.threshold = lowest_threshold(network.scores(windows[split:]), truth, recall)
     return network
 
 

@@ -32,7 +32,7 @@ BANDS, ROWS = 32, 5
 SAMPLES = 320
 SKETCH_BITS = 1024
 #: An estimate this far below the wanted similarity rules a pair out: more than four standard errors.
-MARGIN = 0.1
+MARGIN = 0.12
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 
 import numpy as np
 
 from seasonscope.llm.components import connected_components
 from seasonscope.llm.decontamination import leaked_items, without_leaks
-from seasonscope.llm.near_duplicates import near_duplicates, parities, shingles, without_near_duplicates, words_of
+from seasonscope.llm.near_duplicates import (
+    BANDS, MARGIN, ROWS, SAMPLES, SKETCH_BITS, most_different_bits, near_duplicates, parities, shingles,
+    without_near_duplicates, words_of,
+)
 from seasonscope.llm.nearest_vectors import nearest_vectors
 from seasonscope.sources.workspace import scratch_folder
 
@@ -47,6 +51,18 @@ def test_parities_never_differ_in_more_bits_than_the_sets_in_values():
         assert bits <= len(np.setxor1d(left, right))
 
 
+def test_chance_of_missing_a_link():
+    """Exact, for sketches of two sets of similarity 0.8: each sample that differs flips two random bits."""
+    limit, bits = most_different_bits(0.8 - MARGIN), np.arange(SKETCH_BITS + 1)
+    differ, missed = np.eye(1, SKETCH_BITS + 1)[0], 0.0
+    for samples in range(SAMPLES + 1):
+        missed += math.comb(SAMPLES, samples) * 0.2**samples * 0.8 ** (SAMPLES - samples) * differ[limit + 1 :].sum()
+        for _ in range(2):
+            up, down = differ * (1 - bits / SKETCH_BITS), differ * bits / SKETCH_BITS
+            differ = np.append(0, up[:-1]) + np.append(down[1:], 0)
+    assert missed + (1 - 0.8**ROWS) ** BANDS < 1e-5
+
+
 def test_near_duplicate_groups_equal_all_pairs(spark):
     rows = edited_copies()
     sets = [(i, shingles(words_of(t), 2)) for i, t, _ in rows if i is not None]

@@ -1,9 +1,13 @@
 """Personal data in texts: fixed patterns, and identifiers that bootstrapped contexts reveal.
 
 E-mail addresses, IP addresses, payment cards and phone numbers have patterns of their own. They also serve as seeds: the
-two words before a seed are a lexical pattern, and a number in another notation after the same words may be personal
+two words before a seed are a lexical pattern, and an identifier in another notation after the same words may be personal
 too. Patterns and the values they surround form a graph. Spark scores it in a few passes: a pattern is as good as the
 values it surrounds, a value as good as its best pattern. Values after patterns of high confidence are reported.
+
+Identifiers with four digits or more are part of the graph from the start. Any other word, such as a user name, is looked at
+once it follows a pattern of high confidence. It is reported if the pattern stays good with all such words counted, and if
+the word hardly occurs elsewhere, as ordinary words do.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -27,6 +32,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = re.compile(r"[0-9](?:[./-]?[0-9]){3,}")
+_LETTERS = "A-Za-zÀ-ɏ_"
+#: Letters and digits in one word, and further groups of digits after a space, a bracket, a dot, a slash or a hyphen.
+_IDENTIFIER = re.compile(
+    rf"(?<![0-9{_LETTERS}])(?:\((?=[0-9]+\)[\x20/-]?[0-9]))?(?:[A-Z]{{1,4}}-){{0,2}}[{_LETTERS}]*+[0-9][0-9{_LETTERS}]*+"
+    rf"(?:[./-][A-Z]{{0,4}}[0-9][0-9{_LETTERS}]*+"
+    rf"|(?:\x20?\(|\)?[\x20/-]|\)|\x20[/-]\x20)[0-9]{{2,}}+(?![{_LETTERS}])"
+    rf"|\x20[A-Z]{{1,4}}(?=\x20[0-9]{{2}}))*+(?:-[A-Z](?![0-9{_LETTERS}]))?"
+)
+_WORD = re.compile(r"\S+")
+_EDGES = ".,;:!?\"'()[]{}<>"
 _TWO_WORDS = re.compile(r"(\S+)\s+(\S+)\s*\Z")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
@@ -68,34 +83,68 @@ def _at_most_255(part: str) -> bool:
     return len(part) < 3 or len(part) == 3 and part <= "255"
 
 
-def mentions(text: str, entities: list[Span]) -> list[dict]:
-    """Seeds and numbers in other notations, each with the two words before it as its pattern.
-
-    A card number that the patterns miss because other digits follow it is certain without one.
-    """
-    taken = sorted((s, e) for _, s, e in entities)
-    found, at = [(s, e, True) for s, e in taken], 0
+def certain_cards(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Card numbers that the patterns miss because other digits follow them."""
+    found, at = [], 0
     for m in _NUMBER.finditer(text):
         start, end = m.span()
         while at < len(taken) and taken[at][1] <= start:
             at += 1
-        if not any(s < end and e > start for s, e in taken[at : at + len(KINDS)]):
-            found.append((start, end, False))
+        if end - start >= 13 and not any(s < end and e > start for s, e in taken[at : at + len(KINDS)]):
+            digits = _NOT_DIGIT.sub("", m[0])
+            if 13 <= len(digits) <= 19 and passes_luhn(digits):
+                found.append((start, end))
+    return found
+
+
+def identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Whole identifiers with at least four digits, between the spans already taken."""
+    at = 0
+    for start, end in [*taken, (len(text), len(text))]:
+        for m in _IDENTIFIER.finditer(text, at, start):
+            if m.end() - m.start() >= 4 and len(_NOT_DIGIT.sub("", m[0])) >= 4:
+                yield m.span()
+        at = max(at, end)
+
+
+def mentions(text: str, entities: list[Span]) -> list[dict]:
+    """Seeds and other identifiers, each with the two words before it as its pattern; some cards are certain without one."""
+    seeds = sorted((s, e) for _, s, e in entities)
+    cards = certain_cards(text, seeds)
+    found = [(*span, True, False) for span in seeds] + [(*span, False, True) for span in cards]
+    found += [(*span, False, False) for span in identifiers(text, sorted(seeds + cards))]
     rows = []
-    for start, end, seed in found:
-        words, value = _TWO_WORDS.search(text[max(0, start - 80) : start]), text[start:end]
-        digits = _NOT_DIGIT.sub("", value)
-        certain = not seed and 13 <= len(digits) <= 19 and passes_luhn(digits)
+    for start, end, seed, certain in found:
+        words = _TWO_WORDS.search(text[max(0, start - 80) : start])
         if words or certain:
             pattern = f"{words[1]} {words[2]}".lower() if words else None
-            rows.append(
-                {"start": start, "end": end, "value": value, "pattern": pattern, "seed": seed, "certain": certain}
-            )
+            rows.append({
+                "start": start, "end": end, "value": text[start:end], "pattern": pattern, "seed": seed, "certain": certain
+            })
     return rows
 
 
+def words_after(text: str, patterns: set[tuple[str, str]]) -> Iterator[tuple[int, int, str, str]]:
+    """``start, end, word, pattern`` of the words right after one of the patterns that are no part of a mention."""
+    words = text.lower().split()
+    if patterns.isdisjoint(zip(words, words[1:])):
+        return
+    seeds = sorted((s, e) for _, s, e in pattern_entities(text))
+    taken = sorted(seeds + certain_cards(text, seeds))
+    taken, at = sorted([*taken, *identifiers(text, taken)]), 0
+    for pair, m in zip(zip(words, words[1:]), list(_WORD.finditer(text))[2:]):
+        if pair in patterns:
+            start = m.end() - len(m[0].lstrip(_EDGES))
+            end = start + len(m[0].strip(_EDGES))
+            while at < len(taken) and taken[at][1] <= start:
+                at += 1
+            if start < end and not any(s < end and e > start for s, e in taken[at : at + len(KINDS)]):
+                yield start, end, text[start:end].lower(), " ".join(pair)
+
+
 def trusted_patterns(found: DataFrame, confidence: float, support: int, passes: int) -> DataFrame:
-    """Patterns of ``found`` (``pattern, value, seed``) that surround mostly personal values, ``support`` seeds at least.
+    """``pattern, confidence, n_values`` of patterns in ``found`` (``pattern, value, seed``) that surround mostly personal
+    values, ``support`` seeds at least.
 
     Each pass scores a pattern by the mean score of its distinct values, then a value by its best pattern.
     """
@@ -103,14 +152,59 @@ def trusted_patterns(found: DataFrame, confidence: float, support: int, passes:
     scored = edges.withColumn("score", F.col("seed"))
     for step in range(passes):
         patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.sum("seed").alias("seeds")
+            F.avg("score").alias("confidence"), F.sum("seed").alias("seeds"), F.count("*").alias("n_values")
         ).where(F.col("seeds") >= support)
         if step < passes - 1:
             values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             scored = edges.join(values, "value", "left").select(
                 "pattern", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score")
             )
-    return patterns.where(F.col("confidence") >= confidence).select("pattern")
+    return patterns.where(F.col("confidence") >= confidence).select("pattern", "confidence", "n_values")
+
+
+def revealed_words(docs: DataFrame, trusted: DataFrame, confidence: float, folder: str) -> DataFrame:
+    """``text_hash, start, end`` of words after ``trusted`` patterns that are as personal as the other values there."""
+    spark = docs.sparkSession
+    patterns = spark.sparkContext.broadcast({tuple(row.pattern.split(" ")) for row in trusted.select("pattern").collect()})
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                (text_hash, *found)
+                for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text").to_pylist())
+                for found in words_after(text or "", patterns.value)
+            ]
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                names=["text_hash", "start", "end", "word", "pattern"],
+            )
+
+    docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        follow, "text_hash long, start int, end int, word string, pattern string"
+    ).write.parquet(folder)
+    found = spark.read.parquet(folder)
+    good = found.groupBy("pattern").agg(F.countDistinct("word").alias("n_words")).join(trusted, "pattern").where(
+        F.col("confidence") * F.col("n_values") >= confidence * (F.col("n_values") + F.col("n_words"))
+    )
+    after = found.join(good.select("pattern"), "pattern", "left_semi")
+    uses = after.groupBy("word").agg(F.count("*").alias("n_after"))
+    wanted = spark.sparkContext.broadcast({row.word for row in uses.select("word").collect()})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                words = (word.strip(_EDGES) for word in (text or "").lower().split())
+                counts.update(word for word in words if word in wanted.value)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"]
+        )
+
+    everywhere = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    personal = uses.join(everywhere, "word").where(F.col("n_after") >= confidence * F.col("n"))
+    return after.join(personal, "word", "left_semi").select("text_hash", "start", "end").distinct()
 
 
 def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int = 3, passes: int = 3) -> DataFrame:
@@ -150,13 +244,17 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int =
     folder = scratch_folder(spark, "personal-data")
     docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(search, schema).withColumn(
         "row", F.monotonically_increasing_id()
-    ).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    ).write.parquet(f"{folder}/mentions")
+    rows = spark.read.parquet(f"{folder}/mentions")
     found = rows.select("row", F.inline("mentions"))
-    trusted = trusted_patterns(found.select("pattern", "value", "seed"), confidence, support, passes)
+    trusted_patterns(found.select("pattern", "value", "seed"), confidence, support, passes).write.parquet(f"{folder}/trusted")
+    trusted = spark.read.parquet(f"{folder}/trusted")
+    words = revealed_words(docs, trusted, confidence, f"{folder}/words")
     others = found.where(~F.col("seed"))
     revealed = others.where(~F.col("certain")).join(trusted, "pattern").select("row", "start", "end").union(
         others.where("certain").select("row", "start", "end")
+    ).union(
+        rows.select("row", "text_hash").join(words, "text_hash").select("row", "start", "end")
     ).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("revealed")
     )

@@ -144,16 +144,17 @@ def words_after(text: str, patterns: set[tuple[str, str]]) -> Iterator[tuple[int
 
 def trusted_patterns(found: DataFrame, confidence: float, support: int, passes: int) -> DataFrame:
     """``pattern, confidence, n_values`` of patterns in ``found`` (``pattern, value, seed``) that surround mostly personal
-    values, ``support`` seeds at least.
+    values, ``support`` known ones at least.
 
-    Each pass scores a pattern by the mean score of its distinct values, then a value by its best pattern.
+    Each pass scores a pattern by the mean score of its distinct values, then a value by its best pattern. Seeds are known, and
+    so are values that reached ``confidence`` in an earlier pass: what one pattern reveals leads to the next pattern.
     """
     edges = found.where("pattern is not null").groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     scored = edges.withColumn("score", F.col("seed"))
     for step in range(passes):
         patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.sum("seed").alias("seeds"), F.count("*").alias("n_values")
-        ).where(F.col("seeds") >= support)
+            F.avg("score").alias("confidence"), F.count_if(F.col("score") >= confidence).alias("known"), F.count("*").alias("n_values")
+        ).where(F.col("known") >= support)
         if step < passes - 1:
             values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             scored = edges.join(values, "value", "left").select(

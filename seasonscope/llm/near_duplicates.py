@@ -36,7 +36,7 @@ MARGIN = 0.12
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordHashes(dict):
@@ -44,7 +44,7 @@ class WordHashes(dict):
 
     def __missing__(self, word: bytes) -> int:
         value = xxhash.xxh64_intdigest(word)
-        if len(self) < _REMEMBERED_WORDS:
+        if len(self) < REMEMBERED_WORDS:
             self[word] = value
         return value
 

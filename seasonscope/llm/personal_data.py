@@ -3,11 +3,11 @@
 E-mail addresses, IP addresses, payment cards and phone numbers have patterns of their own. They also serve as seeds: the
 two words before a seed are a lexical pattern, and an identifier in another notation after the same words may be personal
 too. Patterns and the values they surround form a graph. Spark scores it in a few passes: a pattern is as good as the
-values it surrounds, a value as good as its best pattern. Values after patterns of high confidence are reported.
+values it surrounds, a value as good as its best pattern. A pattern is trusted if it also keeps a high confidence among all
+words that follow it anywhere, most of which no identifier. Values after trusted patterns are reported.
 
 Identifiers with four digits or more are part of the graph from the start. Any other word, such as a user name, is looked at
-once it follows a pattern of high confidence. It is reported if the pattern stays good with all such words counted, and if
-the word hardly occurs elsewhere, as ordinary words do.
+once it follows a trusted pattern. It is reported if it hardly occurs elsewhere, as ordinary words do.
 """
 
 from __future__ import annotations
@@ -15,13 +15,15 @@ from __future__ import annotations
 import hashlib
 import re
 import string
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonscope.llm.near_duplicates import REMEMBERED_WORDS, WordHashes, mixed
 from seasonscope.sources.workspace import scratch_folder
 
 KINDS = ("email", "ip", "card", "phone", "context")
@@ -42,8 +44,11 @@ _IDENTIFIER = re.compile(
 )
 _WORD = re.compile(r"\S+")
 _EDGES = ".,;:!?\"'()[]{}<>"
-_TWO_WORDS = re.compile(r"(\S+)\s+(\S+)\s*\Z")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+#: How far before an identifier the two words of its pattern may begin.
+CONTEXT = 200
+#: Bits in the bitmaps that tasks get instead of whole sets of patterns or words (4 MB).
+MARKS = 1 << 25
 
 Span = tuple[str, int, int]
 
@@ -107,103 +112,198 @@ def identifiers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int,
         at = max(at, end)
 
 
-def mentions(text: str, entities: list[Span]) -> list[dict]:
+def words_before(text: str, start: int) -> tuple[str, str] | None:
+    """The last two whole words before ``start``, in lower case; none if they begin over ``CONTEXT`` characters before it."""
+    begin = max(0, start - CONTEXT)
+    parts = text[begin:start].lower().rsplit(None, 2)
+    return (parts[-2], parts[-1]) if len(parts) == 3 or len(parts) == 2 and not begin else None
+
+
+def pattern_keys(first: list[int] | np.ndarray, second: list[int] | np.ndarray) -> np.ndarray:
+    """One number for each pair of word hashes."""
+    return (mixed(np.asarray(first, np.uint64)) + np.asarray(second, np.uint64)).view(np.int64)
+
+
+def mentions(text: str, entities: list[Span], hashes: WordHashes) -> list[dict]:
     """Seeds and other identifiers, each with the two words before it as its pattern; some cards are certain without one."""
     seeds = sorted((s, e) for _, s, e in entities)
     cards = certain_cards(text, seeds)
     found = [(*span, True, False) for span in seeds] + [(*span, False, True) for span in cards]
     found += [(*span, False, False) for span in identifiers(text, sorted(seeds + cards))]
-    rows = []
+    rows, pairs = [], []
     for start, end, seed, certain in found:
-        words = _TWO_WORDS.search(text[max(0, start - 80) : start])
+        words = words_before(text, start)
         if words or certain:
-            pattern = f"{words[1]} {words[2]}".lower() if words else None
+            pairs.append([hashes[word] for word in words or ("", "")])
             rows.append({
-                "start": start, "end": end, "value": text[start:end], "pattern": pattern, "seed": seed, "certain": certain
+                "start": start, "end": end, "value": xxhash.xxh3_64_intdigest(text[start:end]) >> 1, "pattern": words and 0,
+                "seed": seed, "certain": certain,
             })
+    if rows:
+        for row, key in zip(rows, pattern_keys(*zip(*pairs)).tolist()):
+            row["pattern"] = None if row["pattern"] is None else key
     return rows
 
 
-def words_after(text: str, patterns: set[tuple[str, str]]) -> Iterator[tuple[int, int, str, str]]:
-    """``start, end, word, pattern`` of the words right after one of the patterns that are no part of a mention."""
+class Marks:
+    """A bitmap of ``MARKS`` bits that says which 64-bit keys may belong to a set; its size doesn't depend on the set."""
+
+    def __init__(self, keys: DataFrame, column: str):
+        place = F.pmod(F.col(column), F.lit(MARKS)) + 1
+        parts = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+        )
+        self.bits = np.zeros(MARKS // 8, np.uint8)
+        for row in parts.toLocalIterator():
+            part = np.frombuffer(row.bits, np.uint8)
+            self.bits[(row.part - 1) * len(part) : row.part * len(part)] = part
+
+    def may_hold(self, keys: np.ndarray) -> np.ndarray:
+        places = keys % MARKS
+        return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def occurrences(docs: DataFrame, wanted: DataFrame, column: str, keys_of: Callable[[str], np.ndarray]) -> DataFrame:
+    """``column, n``: how often each key in ``wanted`` occurs in all texts, where ``keys_of`` gives the keys of a text.
+
+    Tasks add up what they see; a few other keys that fall on the same marks are counted too.
+    """
+    marks = docs.sparkSession.sparkContext.broadcast(Marks(wanted, column))
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=[column, "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            for group in in_groups(batch.column("text")):
+                found = np.concatenate([keys_of(text) for text in group])
+                found = found[marks.value.may_hold(found)]
+                keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
+                counts = np.bincount(at, np.concatenate([counts, np.ones(len(found), np.int64)])).astype(np.int64)
+                if len(keys) > 1_000_000:
+                    yield rows(keys, counts)
+                    keys, counts = keys[:0], counts[:0]
+        yield rows(keys, counts)
+
+    return docs.select("text").mapInArrow(count, f"{column} long, n long").groupBy(column).agg(F.sum("n").alias("n"))
+
+
+def in_groups(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in groups of about a million characters; null texts are empty."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size > 1_000_000:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def word_keys(text: str, hashes: WordHashes) -> np.ndarray:
     words = text.lower().split()
-    if patterns.isdisjoint(zip(words, words[1:])):
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+
+
+def followed_patterns(text: str, hashes: WordHashes) -> np.ndarray:
+    """The patterns of a text that another word follows, by position."""
+    each = word_keys(text, hashes)
+    return pattern_keys(each[:-2], each[1:-1])
+
+
+class BareWordHashes(WordHashes):
+    """Hashes of words without the punctuation around them."""
+
+    def __missing__(self, word: str) -> int:
+        value = super().__missing__(word.strip(_EDGES))
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = value
+        return value
+
+
+def words_after(text: str, marks: Marks, hashes: WordHashes) -> Iterator[tuple[int, int, int, int]]:
+    """``start, end, word, pattern`` of the words right after a marked pattern that are no part of a mention."""
+    patterns = followed_patterns(text, hashes)
+    places = np.flatnonzero(marks.may_hold(patterns))
+    if not len(places):
         return
     seeds = sorted((s, e) for _, s, e in pattern_entities(text))
     taken = sorted(seeds + certain_cards(text, seeds))
-    taken, at = sorted([*taken, *identifiers(text, taken)]), 0
-    for pair, m in zip(zip(words, words[1:]), list(_WORD.finditer(text))[2:]):
-        if pair in patterns:
-            start = m.end() - len(m[0].lstrip(_EDGES))
-            end = start + len(m[0].strip(_EDGES))
-            while at < len(taken) and taken[at][1] <= start:
-                at += 1
-            if start < end and not any(s < end and e > start for s, e in taken[at : at + len(KINDS)]):
-                yield start, end, text[start:end].lower(), " ".join(pair)
-
-
-def trusted_patterns(found: DataFrame, confidence: float, support: int, passes: int) -> DataFrame:
-    """``pattern, confidence, n_values`` of patterns in ``found`` (``pattern, value, seed``) that surround mostly personal
+    taken, at, words = sorted([*taken, *identifiers(text, taken)]), 0, [m.span() for m in _WORD.finditer(text)]
+    for place in places.tolist():
+        start, end = words[place + 2]
+        word = text[start:end]
+        start, end = end - len(word.lstrip(_EDGES)), start + len(word.rstrip(_EDGES))
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        if start < end and not any(s < end and e > start for s, e in taken[at : at + len(KINDS)]):
+            key = xxhash.xxh64_intdigest(text[start:end].lower())
+            yield start, end, int(np.uint64(key).view(np.int64)), int(patterns[place])
+
+
+def promising_patterns(found: DataFrame, confidence: float, support: int, passes: int) -> DataFrame:
+    """``pattern, confidence, n_mentions`` of patterns in ``found`` (``pattern, value, seed``) that surround mostly personal
     values, ``support`` known ones at least.
 
     Each pass scores a pattern by the mean score of its distinct values, then a value by its best pattern. Seeds are known, and
     so are values that reached ``confidence`` in an earlier pass: what one pattern reveals leads to the next pattern.
     """
-    edges = found.where("pattern is not null").groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
+    edges = found.where("pattern is not null").groupBy("pattern", "value").agg(
+        F.max(F.col("seed").cast("double")).alias("seed"), F.count("*").alias("n")
+    )
     scored = edges.withColumn("score", F.col("seed"))
     for step in range(passes):
         patterns = scored.groupBy("pattern").agg(
-            F.avg("score").alias("confidence"), F.count_if(F.col("score") >= confidence).alias("known"), F.count("*").alias("n_values")
+            F.avg("score").alias("confidence"), F.count_if(F.col("score") >= confidence).alias("known"), F.sum("n").alias("n_mentions")
         ).where(F.col("known") >= support)
         if step < passes - 1:
             values = edges.join(patterns, "pattern").groupBy("value").agg(F.max("confidence").alias("best"))
             scored = edges.join(values, "value", "left").select(
-                "pattern", "value", "seed", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score")
+                "pattern", "value", "seed", "n", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score")
             )
-    return patterns.where(F.col("confidence") >= confidence).select("pattern", "confidence", "n_values")
+    return patterns.where(F.col("confidence") >= confidence).select("pattern", "confidence", "n_mentions")
+
+
+def trusted_patterns(docs: DataFrame, promising: DataFrame, confidence: float) -> DataFrame:
+    """Those of the ``promising`` patterns that also keep ``confidence`` among all words that follow them anywhere.
+
+    Ordinary words count as harmless: after "the of" there may be a few addresses, but thousands of other words.
+    """
+    hashes = WordHashes()
+    everywhere = occurrences(docs, promising, "pattern", lambda text: followed_patterns(text, hashes))
+    return promising.join(everywhere, "pattern", "left").where(
+        F.col("confidence") * F.col("n_mentions") >= confidence * F.greatest("n_mentions", F.coalesce("n", F.lit(0)))
+    ).select("pattern")
 
 
 def revealed_words(docs: DataFrame, trusted: DataFrame, confidence: float, folder: str) -> DataFrame:
-    """``text_hash, start, end`` of words after ``trusted`` patterns that are as personal as the other values there."""
+    """``text_hash, start, end`` of words after ``trusted`` patterns that hardly occur elsewhere."""
     spark = docs.sparkSession
-    patterns = spark.sparkContext.broadcast({tuple(row.pattern.split(" ")) for row in trusted.select("pattern").collect()})
+    marks = spark.sparkContext.broadcast(Marks(trusted, "pattern"))
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             rows = [
-                (text_hash, *found)
-                for text_hash, text in zip(batch.column("text_hash").to_pylist(), batch.column("text").to_pylist())
-                for found in words_after(text or "", patterns.value)
+                (text_hash.as_py(), *found)
+                for text_hash, text in zip(batch.column("text_hash"), batch.column("text"))
+                for found in words_after(text.as_py() or "", marks.value, hashes)
             ]
             columns = list(zip(*rows, strict=True)) or [[]] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.string(), pa.string()]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                 names=["text_hash", "start", "end", "word", "pattern"],
             )
 
     docs.select("text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        follow, "text_hash long, start int, end int, word string, pattern string"
-    ).write.parquet(folder)
-    found = spark.read.parquet(folder)
-    good = found.groupBy("pattern").agg(F.countDistinct("word").alias("n_words")).join(trusted, "pattern").where(
-        F.col("confidence") * F.col("n_values") >= confidence * (F.col("n_values") + F.col("n_words"))
-    )
-    after = found.join(good.select("pattern"), "pattern", "left_semi")
+        follow, "text_hash long, start int, end int, word long, pattern long"
+    ).join(trusted, "pattern", "left_semi").write.parquet(folder)
+    after, bare = spark.read.parquet(folder), BareWordHashes()
     uses = after.groupBy("word").agg(F.count("*").alias("n_after"))
-    wanted = spark.sparkContext.broadcast({row.word for row in uses.select("word").collect()})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch.column("text").to_pylist():
-                words = (word.strip(_EDGES) for word in (text or "").lower().split())
-                counts.update(word for word in words if word in wanted.value)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"]
-        )
-
-    everywhere = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    everywhere = occurrences(docs, uses, "word", lambda text: word_keys(text, bare).view(np.int64))
     personal = uses.join(everywhere, "word").where(F.col("n_after") >= confidence * F.col("n"))
     return after.join(personal, "word", "left_semi").select("text_hash", "start", "end").distinct()
 
@@ -218,10 +318,11 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int =
     """
     schema = (
         "doc_id long, text_hash long, n_email long, n_ip long, n_card long, n_phone long, base string, "
-        "base_sha256 string, mentions array<struct<start:int,end:int,value:string,pattern:string,seed:boolean,certain:boolean>>"
+        "base_sha256 string, mentions array<struct<start:int,end:int,value:long,pattern:long,seed:boolean,certain:boolean>>"
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found = [pattern_entities(t) for t in texts]
@@ -235,8 +336,8 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int =
                 },
                 "base": pa.array(listed, pa.string()),
                 "base_sha256": pa.array([hashlib.sha256(x.encode()).hexdigest() for x in listed], pa.string()),
-                "mentions": pa.array([mentions(t, f) for t, f in zip(texts, found)], pa.list_(pa.struct([
-                    ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string()),
+                "mentions": pa.array([mentions(t, f, hashes) for t, f in zip(texts, found)], pa.list_(pa.struct([
+                    ("start", pa.int32()), ("end", pa.int32()), ("value", pa.int64()), ("pattern", pa.int64()),
                     ("seed", pa.bool_()), ("certain", pa.bool_()),
                 ]))),
             })
@@ -248,7 +349,9 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int =
     ).write.parquet(f"{folder}/mentions")
     rows = spark.read.parquet(f"{folder}/mentions")
     found = rows.select("row", F.inline("mentions"))
-    trusted_patterns(found.select("pattern", "value", "seed"), confidence, support, passes).write.parquet(f"{folder}/trusted")
+    promising_patterns(found.select("pattern", "value", "seed"), confidence, support, passes).write.parquet(f"{folder}/promising")
+    promising = spark.read.parquet(f"{folder}/promising")
+    trusted_patterns(docs, promising, confidence).write.parquet(f"{folder}/trusted")
     trusted = spark.read.parquet(f"{folder}/trusted")
     words = revealed_words(docs, trusted, confidence, f"{folder}/words")
     others = found.where(~F.col("seed"))

@@ -83,29 +83,33 @@ def formatted_turns(turns: list[Turn]) -> tuple[str, list[tuple[int, int]]]:
 
 
 def format_conversations(turns: DataFrame, part_chars: int = PART) -> DataFrame:
-    """``conv_id, part, formatted, loss`` of all conversations in ``turns`` (``conv_id, turn, role, text``).
+    """``conv_id, part, formatted, loss, whole`` of all conversations in ``turns`` (``conv_id, turn, role, text``).
 
     ``formatted`` holds the turns by ``turn`` (null first; equals by role, then text), ``loss`` the ``start, end`` (code points)
     of the assistant's texts in it, which are the ones to learn. A null role or text is empty; repeated rows stay. Rows are dealt
     out by ranges, so one conversation may lie in several parts, in the order of ``part``; it never has to fit into one task.
+    ``whole`` marks parts that are known to be whole conversations.
     Rows without ``conv_id`` belong to no conversation and are left out. Other columns are ignored; an empty table gives no rows.
     """
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversation, held, size, done = None, [], 0, []
+        whole = False  # The first conversation of a task may have begun in another one, and the last may go on there.
         for batch in batches:
             for conv_id, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-                if held and (conv_id != conversation or size > part_chars):
-                    done.append((conversation, *formatted_turns(held)))
+                ended = conv_id != conversation
+                if held and (ended or size > part_chars):
+                    done.append((conversation, *formatted_turns(held), whole and ended))
+                    whole = ended
+                    if size > part_chars or len(done) >= 1000:
+                        yield rows(done)
+                        done = []
                     held, size = [], 0
                 conversation = conv_id
                 held.append(Turn(role or "", text or ""))
                 size += len(held[-1].text)
-                if sum(len(row[1]) for row in done[-1:]) > PART or len(done) >= 1000:
-                    yield rows(done)
-                    done = []
         if held:
-            done.append((conversation, *formatted_turns(held)))
+            done.append((conversation, *formatted_turns(held), False))
         yield rows(done)
 
     def rows(done: list[tuple]) -> pa.RecordBatch:
@@ -113,12 +117,13 @@ def format_conversations(turns: DataFrame, part_chars: int = PART) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             pa.array([row[0] for row in done], pa.int64()), pa.array([row[1] for row in done], pa.string()),
             pa.array([[{"start": s, "end": e} for s, e in row[2]] for row in done], spans),
-        ], names=["conv_id", "formatted", "loss"])
+            pa.array([row[3] for row in done], pa.bool_()),
+        ], names=["conv_id", "formatted", "loss", "whole"])
 
     return turns.where("conv_id is not null").select("conv_id", "turn", "role", "text").repartitionByRange("conv_id", "turn", "role").sortWithinPartitions(
         "conv_id", "turn", "role", "text"
-    ).mapInArrow(render, "conv_id long, formatted string, loss array<struct<start:int,end:int>>").select(
-        "conv_id", F.monotonically_increasing_id().alias("part"), "formatted", "loss"
+    ).mapInArrow(render, "conv_id long, formatted string, loss array<struct<start:int,end:int>>, whole boolean").select(
+        "conv_id", F.monotonically_increasing_id().alias("part"), "formatted", "loss", "whole"
     )
 
 
@@ -149,9 +154,8 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
     """``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars`` of formatted conversations, as read back.
 
     The digests cover role, line feed, text and line feed of every turn, and all texts to learn; with them, two copies of a
-    corpus can be compared without their texts. Only conversations in several parts are shuffled.
+    corpus can be compared without their texts. Only conversations that may lie in several parts are shuffled.
     """
-    in_parts = parts.groupBy("conv_id").agg(F.count("*").alias("n")).where("n > 1").select("conv_id")
 
     def read(chosen: DataFrame) -> DataFrame:
         return read_conversations(chosen).select(
@@ -160,10 +164,10 @@ def conversation_digests(parts: DataFrame) -> DataFrame:
             F.array_join("learned", "").alias("learned"),
         ).withColumn("loss_chars", F.length("learned").cast("long"))
 
-    long = read(parts.join(in_parts, "conv_id", "left_semi"))
+    long = read(parts.where("not whole"))
     sums = long.groupBy("conv_id").agg(*[F.sum(c).alias(c) for c in ("n_turns", "loss_chars", "formatted_chars")])
     digests = group_digests(long, ["conv_id"], "part", ["said", "learned"])
-    return read(parts.join(in_parts, "conv_id", "left_anti")).withColumns(
+    return read(parts.where("whole")).withColumns(
         {"said": F.sha2("said", 256), "learned": F.sha2("learned", 256)}
     ).unionByName(sums.join(digests, "conv_id"), allowMissingColumns=True).select(
         "conv_id", "n_turns", F.col("said").alias("turns_sha256"), "loss_chars", F.col("learned").alias("loss_sha256"),

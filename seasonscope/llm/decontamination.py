@@ -18,13 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonscope.llm.batches import by_length
+
 #: A passage starts every STEP words and is twice as long, so any STEP words lie together in one of them.
 STEP = 64
 #: Test items indexed at a time; a larger benchmark takes several passes over the documents.
 ITEMS_PER_INDEX = 20_000
 ITEMS_PER_BLOCK = 8
 _EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_=+~`/\\“”„«»…"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
+NO_WORD = -2
 
 
 def words_of(text: str | None) -> list[str]:
@@ -50,13 +53,17 @@ def question_and_answer(text: str) -> tuple[int, set, set]:
 
 
 class TermIds(dict):
-    """Term number of each word as it stands in a text, -1 if no item has it; remembers a fixed number of words."""
+    """Term number of each word as it stands in a text, -1 if no item has it; remembers a fixed number of words.
+
+    Symbols alone are no words and don't count as positions.
+    """
 
     def __init__(self, terms: dict[str, int]):
         self.terms = terms
 
     def __missing__(self, raw: str) -> int:
-        found = self.terms.get(raw.strip(_EDGES), -1)
+        word = raw.strip(_EDGES)
+        found = self.terms.get(word, -1) if word else NO_WORD
         if len(self) < _REMEMBERED_WORDS:
             self[raw] = found
         return found
@@ -172,16 +179,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
             index = ItemIndex(shared.value, threshold)
             parts = [question_and_answer(text) for _, text in index.items]
             ids = TermIds(index.terms)
-            for batch in batches:
+            for batch in by_length(batches):
                 texts = batch.column("text").to_pylist()
                 passages, terms, doc_of, base = [], [], [], 0
                 for k, text in enumerate(texts):
                     words = (text or "").lower().split()
                     known = np.fromiter(map(ids.__getitem__, words), dtype=np.int64, count=len(words))
+                    known = known[known != NO_WORD]
                     at = np.flatnonzero(known >= 0)
                     passages.append(at // STEP + base + 1)
                     terms.append(known[at])
-                    doc_of += [k] * (len(words) // STEP + 2)
+                    doc_of += [k] * (len(known) // STEP + 2)
                     base = len(doc_of)
                 passage, term = np.concatenate(passages or [[]]), np.concatenate(terms or [[]])
                 # a word lies in the passage that starts in its own stretch and in the one before
@@ -220,6 +228,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6,
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a test item; all columns and all other rows stay."""
-    leaked = leaked_items(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` without the documents that hold a test item; all columns and all other rows stay.
+
+    Texts decide, so copies of a leaked document go as well, whatever their ``doc_id``. Null and empty texts stay.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaked = leaked_items(texts, benchmark).select("doc_id").distinct()
+    return docs.join(leaked, F.xxhash64(docs["text"]) == leaked["doc_id"], "left_anti")

@@ -19,9 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from seasonscope.llm.batches import by_length
+
 PATH_BUCKETS, WORD_BUCKETS = 2048, 1024
 _EMBEDDED, _HIDDEN = 16, 16
 _REMEMBERED = 200_000
+#: Blocks of all pages that are read together.
+BLOCKS_AT_ONCE = 20_000
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -153,7 +157,7 @@ class BlockLabeller:
             row[-1] = np.log1p(len(words)) / 4
         return rows
 
-    def _run(self, gates: np.ndarray, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
+    def _run(self, gates: np.ndarray, x: np.ndarray, mask: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
         """States of one direction for ``x`` (time, pages, inputs), and what training needs of each step."""
         h, c = np.zeros((2, x.shape[1], _HIDDEN))
         states, steps, n = np.zeros((*x.shape[:2], _HIDDEN)), [], x.shape[2]
@@ -163,19 +167,20 @@ class BlockLabeller:
             i, f, o = (1 / (1 + np.exp(-np.clip(raw[:, k * _HIDDEN : (k + 1) * _HIDDEN], -30, 30))) for k in range(3))
             g = np.tanh(raw[:, 3 * _HIDDEN :])
             new, on = f * c + i * g, mask[t][:, None]
-            steps.append((h, c, i, f, o, g, np.tanh(new)))
+            if training:
+                steps.append((h, c, i, f, o, g, np.tanh(new)))
             h, c = np.where(on, o * np.tanh(new), h), np.where(on, new, c)
             states[t] = h
         return states, steps
 
-    def _both(self, pages: list[np.ndarray]) -> tuple:
+    def _both(self, pages: list[np.ndarray], training: bool = True) -> tuple:
         """Pages padded to one length, forwards and (each from its own end) backwards."""
         longest = max(map(len, pages))
         x, mask = np.zeros((longest, len(pages), 2 * _EMBEDDED + 1)), np.zeros((longest, len(pages)), dtype=bool)
         for k, page in enumerate(pages):
             x[: len(page), k], mask[: len(page), k] = page, True
-        forward, steps = self._run(self.gates[0], x, mask)
-        backward, back_steps = self._run(self.gates[1], x[::-1], mask[::-1])
+        forward, steps = self._run(self.gates[0], x, mask, training)
+        backward, back_steps = self._run(self.gates[1], x[::-1], mask[::-1], training)
         states = np.concatenate([forward, backward[::-1], np.ones((*x.shape[:2], 1))], axis=2)
         return x, mask, states, steps, back_steps
 
@@ -184,9 +189,9 @@ class BlockLabeller:
         result: list[np.ndarray] = [np.zeros(0, dtype=bool)] * len(pages)
         order, at = sorted((k for k in range(len(pages)) if len(pages[k])), key=lambda k: len(pages[k])), 0
         while at < len(order):
-            group = order[at : at + 512]
+            group = order[at : at + max(1, min(512, BLOCKS_AT_ONCE // len(pages[order[at]])))]
             group = [k for k in group if len(pages[k]) <= 1.3 * len(pages[group[0]]) + 4]
-            states = self._both([pages[k] for k in group])[2]
+            states = self._both([pages[k] for k in group], training=False)[2]
             for column, k in enumerate(group):
                 result[k] = states[: len(pages[k]), column] @ self.output > 0
             at += len(group)
@@ -312,7 +317,7 @@ def main_texts(pages: DataFrame, labeller: BlockLabeller | None = None) -> DataF
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buckets = Buckets()
-        for batch in batches:
+        for batch in by_length(batches, "html"):
             pages = [blocks_of(p) for p in batch.column("html").to_pylist()]
             main = labeller.is_main([labeller.inputs(numbered(blocks, buckets)) for blocks in pages])
             texts = [

@@ -36,7 +36,7 @@ MARGIN = 0.12
 
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.random.default_rng(1).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordHashes(dict):
@@ -237,7 +237,7 @@ def near_duplicates(docs: DataFrame, size: int = 2, percent: int = 80) -> DataFr
 def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``; all columns stay.
 
-    Of rows that repeat a kept ``doc_id``, one stays. Rows without text or shingles stay.
+    Of rows that repeat a kept ``doc_id``, one stays. Rows without text or shingles stay, and so do all rows without ``doc_id``.
     """
     kept = near_duplicates(docs, size, percent).where("kept").select("doc_id").distinct()
     named = docs.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])

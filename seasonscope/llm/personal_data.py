@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonscope.llm.batches import by_length
 from seasonscope.llm.near_duplicates import REMEMBERED_WORDS, WordHashes, mixed
 from seasonscope.sources.workspace import scratch_folder
 
@@ -175,33 +176,19 @@ def occurrences(docs: DataFrame, wanted: DataFrame, column: str, keys_of: Callab
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            for group in in_groups(batch.column("text")):
-                found = np.concatenate([keys_of(text) for text in group])
-                found = found[marks.value.may_hold(found)]
-                keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([counts, np.ones(len(found), np.int64)])).astype(np.int64)
-                if len(keys) > 1_000_000:
-                    yield rows(keys, counts)
-                    keys, counts = keys[:0], counts[:0]
+        for batch in by_length(batches):
+            found = np.concatenate([keys_of(text or "") for text in batch.column("text").to_pylist()])
+            found = found[marks.value.may_hold(found)]
+            keys, at = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([counts, np.ones(len(found), np.int64)])).astype(np.int64)
+            if len(keys) > 1_000_000:
+                yield rows(keys, counts)
+                keys, counts = keys[:0], counts[:0]
         yield rows(keys, counts)
 
     return docs.select("text").mapInArrow(count, f"{column} long, n long").groupBy(column).agg(F.sum("n").alias("n"))
 
 
-def in_groups(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in groups of about a million characters; null texts are empty."""
-    group, size = [], 0
-    for text in texts:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size > 1_000_000:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def word_keys(text: str, hashes: WordHashes) -> np.ndarray:
     words = text.lower().split()
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
@@ -323,7 +310,7 @@ def find_personal_data(docs: DataFrame, confidence: float = 0.6, support: int =
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-        for batch in batches:
+        for batch in by_length(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             found = [pattern_entities(t) for t in texts]
             listed = [",".join(f"{kind}:{s}:{e}" for kind, s, e in entities) for entities in found]

@@ -24,7 +24,7 @@ BUCKETS = 1024
 TRAINING_DOCUMENTS = 5000
 #: Added to a document's number of words, so that a few words alone say little.
 PRIOR_WORDS = 5
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _ENDING = re.compile(r"[^\w\s]+\Z")
 
 

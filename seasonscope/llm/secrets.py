@@ -19,6 +19,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from seasonscope.llm.batches import by_length
+
 KINDS = ("assign", "access", "hex", "learned")
 
 _ASSIGN = re.compile(
@@ -30,6 +32,8 @@ _LONG = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 CONTEXT = 16
 _WIDTH, _FILTERS, _DIMENSIONS = 5, 24, 8
+#: Characters that the network reads at once.
+STRETCH = 16_384
 
 Span = tuple[str, int, int]
 
@@ -79,8 +83,8 @@ class CharacterNetwork:
         """Character codes of a candidate and its surroundings; those of the candidate are moved up by 128."""
         before = max(0, start - CONTEXT)
         codes = np.minimum(
-            np.frombuffer(text[before : end + CONTEXT].encode("utf-32-le"), dtype="<u4"), 127
-        ).astype(np.int64)
+            np.frombuffer(text[before : end + CONTEXT].encode("utf-32-le", "surrogatepass"), dtype="<u4"), 127
+        ).astype(np.uint8)
         codes[start - before : end - before] += 128
         return np.pad(codes, _WIDTH // 2)
 
@@ -92,13 +96,22 @@ class CharacterNetwork:
         pooled = np.concatenate([hidden.max(1), hidden.sum(1) / lengths, np.ones((len(codes), 1))], axis=1)
         return seen, columns, hidden, lengths, pooled
 
+    def _pooled(self, codes: np.ndarray) -> np.ndarray:
+        """What `_forward` pools from one long window, from stretches of it that overlap by the width of a filter."""
+        highest, total = np.zeros(_FILTERS), np.zeros(_FILTERS)
+        for at in range(0, len(codes) - _WIDTH + 1, STRETCH):
+            hidden = self._forward(codes[None, at : at + STRETCH + _WIDTH - 1].astype(np.int64))[2][0]
+            highest, total = np.maximum(highest, hidden.max(0)), total + hidden.sum(0)
+        return np.concatenate([highest, total / np.count_nonzero(codes), [1]])[None]
+
     def scores(self, windows: list[np.ndarray]) -> np.ndarray:
         """Calibrated probability of each window; similar lengths are computed together."""
         result, order, at = np.zeros(len(windows)), sorted(range(len(windows)), key=lambda k: len(windows[k])), 0
         while at < len(order):
-            group = order[at : at + max(1, 16_384 // len(windows[order[at]]))]
+            group = order[at : at + max(1, STRETCH // len(windows[order[at]]))]
             group = [k for k in group if len(windows[k]) <= 2 * len(windows[group[0]])]
-            pooled = self._forward(_padded([windows[k] for k in group]))[-1]
+            long = len(windows[group[0]]) > STRETCH
+            pooled = self._pooled(windows[group[0]]) if long else self._forward(_padded([windows[k] for k in group]))[-1]
             result[group] = 1 / (1 + np.exp(-np.clip(pooled @ self.output * self.scale + self.shift, -30, 30)))
             at += len(group)
         return result
@@ -206,7 +219,7 @@ def find_secrets(docs: DataFrame, network: CharacterNetwork | None = None) -> Da
     network = network or trained_network()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_length(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             base = [pattern_findings(t) for t in texts]
             others = [(k, s, e) for k, t in enumerate(texts) for s, e in other_candidates(t, base[k])]

@@ -2,8 +2,9 @@
 
 A huge document is encoded in overlapping chunks with character offsets. Two neighbours are spliced at a
 boundary that both have and that is proven stable: a lone space between other characters, where a new token
-begins whatever stands before it. If the overlap holds none, it is widened until it does, in the end over the
-whole earlier chunk. Memory stays in proportion to a chunk; shorter documents are encoded in one piece.
+begins whatever stands before it. A chunk goes on until there is one near its end, so text without lone spaces is encoded in
+one piece, once. If tokens don't start at the space, the overlap is widened until they do, in the end over the whole earlier
+chunk. Memory stays in proportion to a chunk; shorter documents are encoded in one piece.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seasonscope.llm.tokens import encoder, tokenizer_path
+from seasonscope.llm.tokens import LONE_SPACE, encoder, tokenizer_path
 
 CHUNK = 32_768
 OVERLAP = 512
@@ -29,12 +30,18 @@ def last_common_boundary(text: str, left: np.ndarray, right: np.ndarray, begin:
     return None
 
 
+def chunk_end(text: str, end: int, overlap: int) -> int:
+    """``end``, moved on if there is no lone space shortly before it, so that the chunk can be spliced to the next one."""
+    space = LONE_SPACE.search(text, max(0, end - overlap))
+    return min(len(text), max(end, space.start() + 2)) if space else len(text)
+
+
 def count_spliced(text: str, starts: Callable[[str], np.ndarray], chunk: int = CHUNK, overlap: int = OVERLAP) -> int:
     """Number of tokens of ``text``, where ``starts`` gives the start offsets of the tokens of a string."""
-    counted, begin, end = 0, 0, min(chunk, len(text))
+    counted, begin, end = 0, 0, chunk_end(text, chunk, overlap)
     left = starts(text[:end])
     while end < len(text):
-        stop, width, cut = min(len(text), end + chunk), overlap, None
+        stop, width, cut = chunk_end(text, end + chunk, overlap), overlap, None
         while cut is None:
             at = max(begin, end - width)
             right = starts(text[at:stop]) + at

@@ -132,3 +132,12 @@ def test_the_end_of_a_long_item_is_found(spark):
     docs = spark.createDataFrame([(1, "before it " + " ".join(words[26:]) + " after it"), (2, "w1 w2")], "doc_id long, text string")
     found = leaked_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+
+
+def test_leaks_between_symbols_and_without_ids(spark):
+    random = np.random.default_rng(6)
+    item = " ".join("".join(random.choice(list("abcdefgh"), 6)) for _ in range(50))
+    copies = [f"{'intro ' * k} {item.replace(' ', ' | | | ')} outro" for k in range(0, 64, 4)]
+    docs = spark.createDataFrame([(None, text) for text in copies] + [(None, "clean"), (None, None)], "doc_id long, text string")
+    left = without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.text for r in left.collect()} == {"clean", None}

@@ -46,6 +46,18 @@ def test_splicing_widens_until_it_finds_a_stable_boundary():
         assert count_spliced(text, starts, chunk=200, overlap=4) == len(expected_ids(text))
 
 
+def test_every_stretch_without_spaces_is_encoded_once():
+    encoded = []
+
+    def starts(text):
+        encoded.append(len(text))
+        return encoder(tokenizer_path()).starts(text)
+
+    text = "日本語" * 3000 + " and " + "x1" * 4000 + " so on" * 300
+    assert count_spliced(text, starts, chunk=500, overlap=20) == len(expected_ids(text))
+    assert sum(encoded) < 1.2 * len(text)
+
+
 @pytest.mark.parametrize("bits", [False, True])
 def test_planes_round_trip(bits):
     ids = np.random.default_rng(2).integers(0, 2**32, 150_001, dtype=np.uint64).astype("<u4")

@@ -107,6 +107,33 @@ def seasonality_by_period(obs: DataFrame, periods: tuple[tuple[int, int], ...])
     )
 
 
+def seasonality_without_years(obs: DataFrame) -> DataFrame:
+    """Peak, trough and index of every country, recomputed with each of its years left out in turn.
+
+    ``obs`` has ``country, year, month, deaths``. It is added up once by year and month; a year is then left out by taking its
+    sums and counts from the totals. Everything after the first aggregation has at most 12 rows per country and year.
+    """
+    counted = obs.where(F.col("deaths").isNotNull())
+    yearly = counted.groupBy("country", F.col("year").cast("int").alias("left_out"), "month").agg(
+        F.sum("deaths").alias("s"), F.count("*").alias("n")
+    )
+    total = yearly.groupBy("country", "month").agg(F.sum("s").alias("all_s"), F.sum("n").alias("all_n"))
+    years = yearly.select("country", "left_out").distinct()
+    rest = years.join(total, "country").join(yearly, ["country", "left_out", "month"], "left").select(
+        "country", "left_out", "month",
+        F.try_divide(
+            F.col("all_s") - F.coalesce("s", F.lit(0)), F.col("all_n") - F.coalesce("n", F.lit(0))
+        ).alias("avg_deaths"),
+    )
+    whole = seasonality_table(total.select("country", "month", (F.col("all_s") / F.col("all_n")).alias("avg_deaths"))).select(
+        "country", F.col("max_season").alias("_peak"), F.col("seasonality_index").alias("full_index")
+    )
+    return seasonality_table(rest, ("country", "left_out")).join(whole, "country").select(
+        "country", "left_out", "max_season", "min_season", "seasonality_index", "full_index",
+        (F.col("max_season") != F.col("_peak")).alias("peak_changed"),
+    )
+
+
 def month_range(monthly: DataFrame, keys: tuple[str, ...] = ("country",)) -> DataFrame:
     """Highest and lowest monthly mean per key and their gap, largest gap first."""
     ranged = monthly.groupBy(*keys).agg(

@@ -228,15 +228,20 @@ def season_year_means(weekly: DataFrame) -> DataFrame:
     )
 
 
+def week_baselines(totals: DataFrame, years: tuple[int, int] = (2015, 2019)) -> DataFrame:
+    """``geo, _n, baseline, baseline_weeks``: mean of the values of each ISO week number in the given years."""
+    return (
+        totals.where(iso_year().between(*years))
+        .groupBy("geo", iso_week_number().alias("_n"))
+        .agg(F.avg("value").alias("baseline"), F.count(F.lit(1)).alias("baseline_weeks"))
+    )
+
+
 def weekly_excess(
     totals: DataFrame, base_years: tuple[int, int] = (2015, 2019), years: tuple[int, int] = (2020, 2024)
 ) -> DataFrame:
     """Excess over the mean of the same ISO week number in the base years (week 53 uses week 52)."""
-    base = (
-        totals.where(iso_year().between(*base_years))
-        .groupBy("geo", iso_week_number().alias("_n"))
-        .agg(F.avg("value").alias("baseline"), F.count(F.lit(1)).alias("baseline_weeks"))
-    )
+    base = week_baselines(totals, base_years)
     target = totals.where(iso_year().between(*years)).select(
         "geo", "week", "value", F.least(iso_week_number(), F.lit(52)).alias("_n")
     )

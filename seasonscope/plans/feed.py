@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from seasonscope.functions.weeks import label_iso_monday
 from seasonscope.operators import feed as ops
+from seasonscope.operators.history import nowcast
 from seasonscope.operators.geo import resolve_country
 from seasonscope.operators.seasonality import RANKING_COLUMNS, monthly_means, ranking_order, seasonality_table
 from seasonscope.operators.wide import to_wide_snapshot
@@ -85,6 +86,11 @@ def release_publication_delay(spark: SparkSession, root: str) -> DataFrame:
     return ops.publication_delays(valid_feed(spark, root), tables.releases(spark, root))
 
 
+def nowcast_recent_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Expected final totals of weeks that are still incomplete, from how earlier weeks filled up."""
+    return nowcast(valid_feed(spark, root))
+
+
 def revision_by_lag(spark: SparkSession, root: str) -> DataFrame:
     valid = valid_feed(spark, root)
     return ops.revision_by_lag(valid, ops.latest_values(valid, with_versions=False))

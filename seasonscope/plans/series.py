@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.operators import checks, weekly
+from seasonscope.operators import checks, waves, weekly
 from seasonscope.functions.weeks import label_iso_monday
 from seasonscope.operators.detection import level_shifts, seasonal_forecast
 from seasonscope.operators.geo import geo_attributes, resolve_country
@@ -73,6 +73,16 @@ def weekly_excess_deaths(spark: SparkSession, root: str) -> DataFrame:
     return weekly.weekly_excess(_recent_totals(spark, root))
 
 
+def excess_mortality_episodes(spark: SparkSession, root: str, threshold: float = 10.0, min_weeks: int = 2) -> DataFrame:
+    """Periods of sustained excess mortality per geo, with length, total excess and peak."""
+    return waves.episodes(weekly_excess_deaths(spark, root), threshold, min_weeks)
+
+
+def region_wave_timing(spark: SparkSession, root: str) -> DataFrame:
+    """By how many weeks each region's excess mortality runs behind or ahead of its country's."""
+    return waves.wave_timing(weekly_excess_deaths(spark, root), tables.geo_regions(spark, root))
+
+
 def region_excess_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Regions ranked within their country by excess deaths of 2020-2024 per 100,000 inhabitants."""
     yearly = (

@@ -25,6 +25,7 @@ from seasonscope.operators.seasonality import (
     seasonality_by_period,
     seasonality_ranking,
     seasonality_table,
+    seasonality_without_years,
     top_k,
 )
 from seasonscope.plans.job import run_seasonality_job
@@ -53,6 +54,11 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
     return seasonality_ranking(_monthly(spark, root))
 
 
+def seasonality_year_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How far each country's seasonality rests on single years: recomputed with every year left out in turn."""
+    return seasonality_without_years(observations(tables.snapshot(spark, root)))
+
+
 def month_range_table(spark: SparkSession, root: str) -> DataFrame:
     """Highest and lowest monthly mean per country and their gap, largest gap first."""
     return month_range(_monthly(spark, root))

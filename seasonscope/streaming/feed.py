@@ -1,14 +1,14 @@
 """Structured Streaming jobs over the observation feed.
 
-Three jobs share one pattern:
+Four jobs share one pattern:
 
 * the feed is read with the file stream source (a folder of Parquet files, or a glob), ``files_per_batch``
   files in each micro-batch;
 * state is kept by Spark's streaming aggregation, with no watermark: a row is never dropped for being
   late, it is compared like any other (state grows with the number of keys, which is the size of the
   current-values table itself);
-* each micro-batch's changed values are merged into the stored table of current values, which holds one row per
-  series-week and knows the micro-batches it has seen: one that is replayed after a stop is skipped;
+* each micro-batch's changed values are merged into a stored table with one row per series-week. A merge gives the same
+  table when it is repeated, so a micro-batch that is replayed after a stop changes nothing;
 * the daily counts are small and go to a *changelog*: a Parquet folder per micro-batch, which a replay writes again
   identically. Its reader takes the latest row per key.
 
@@ -20,14 +20,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seasonscope.functions.weeks import label_iso_monday, utc_day
 from seasonscope.operators.feed import SERIES_WEEK, invalid_reason, revision_key, valid_rows
 from seasonscope.operators.geo import trim_white
-from seasonscope.sources.current_values import CurrentValuesTable
+from seasonscope.operators.weekly import iso_week_number, iso_year
+from seasonscope.sources.by_year import merge_years, read_stored, replace_keys
+from seasonscope.sources.current_values import current_values, merge_values
 from seasonscope.sources.feed import FEED_SCHEMA
 
 BATCH = "batch"
@@ -83,15 +85,13 @@ def _current(updates: DataFrame) -> DataFrame:
 
 
 class CurrentValuesSink:
-    """``foreachBatch`` target merging each micro-batch into the table of current values, once."""
+    """``foreachBatch`` target merging each micro-batch into the table of current values."""
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = CurrentValuesTable(batch.sparkSession, self.path)
-        if not table.has_batch(batch_id):
-            table.merge(_current(batch), batch_id=batch_id)
+        merge_values(_current(batch), self.path)
 
 
 def start_latest_values(
@@ -113,7 +113,7 @@ def latest_values_job(
 ) -> DataFrame:
     """Run the latest-value job until the source is consumed and return its table."""
     run_to_completion(start_latest_values(spark, source, sink, checkpoint, files_per_batch))
-    return CurrentValuesTable(spark, sink).read()
+    return current_values(spark, sink)
 
 
 # --- rows per publication day and kind of geographic unit ---------------------------------------------
@@ -166,41 +166,27 @@ def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
 # --- monthly means restated from current values --------------------------------------------------------
 
 
+MONTHS = "geo string, sex string, month int, sum_values double, n_values long"
+
+
 class MonthlyMeansSink:
-    """Keep the current values, and restate the sums per (geo, sex, month) with every micro-batch.
+    """Keep the current values, and restate the monthly sums of every year that a micro-batch touches.
 
-    Where a current value changes, the old one is taken out of its month and the new one put in. The restated sums are a
-    small table of their own; the commit of the current values names its folder, so both change together or not at all.
+    Sums are kept per ISO year and taken from the current values, so a revised value never counts twice.
     """
 
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark, table = batch.sparkSession, CurrentValuesTable(batch.sparkSession, self.path)
-        if table.has_batch(batch_id):
-            return
-        changed_path = os.path.join(self.path, table.new_folder("changed"))
-        _current(batch).write.parquet(changed_path)
-        changed = spark.read.parquet(changed_path)
-        replaced = table.read().join(changed.select(*SERIES_WEEK), list(SERIES_WEEK), "left_semi")
-        moves = changed.withColumn("n", F.lit(1)).unionByName(replaced.withColumn("n", F.lit(-1)))
-        sums = moves.where("value IS NOT NULL").select(
-            "geo",
-            "sex",
-            F.month(label_iso_monday(F.col("time_period"))).alias("month"),
-            (F.col("value") * F.col("n")).alias("sum_values"),
-            F.col("n").cast("long").alias("n_values"),
+        years = merge_values(_current(batch), self.path)
+        year = F.substring("time_period", 1, 4).cast("int")
+        restated = current_values(batch.sparkSession, self.path).where(year.isin(years)).groupBy(
+            "geo", "sex", F.month(label_iso_monday(F.col("time_period"))).alias("month"), year.alias("year")
+        ).agg(F.sum("value").alias("sum_values"), F.count("value").alias("n_values"))
+        restated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(
+            os.path.join(self.path, "months")
         )
-        before = table.summary()
-        if before is not None:
-            sums = sums.unionByName(spark.read.parquet(os.path.join(self.path, before)))
-        summary = table.new_folder("months")
-        restated = sums.groupBy("geo", "sex", "month").agg(
-            F.sum("sum_values").alias("sum_values"), F.sum("n_values").alias("n_values")
-        )
-        restated.write.parquet(os.path.join(self.path, summary))
-        table.merge(changed, batch_id=batch_id, summary=summary)
 
 
 def start_monthly_means(
@@ -218,7 +204,76 @@ def start_monthly_means(
 
 def read_monthly_means(spark: SparkSession, sink: str) -> DataFrame:
     """The means as of the last micro-batch; months without values are left out."""
-    sums = spark.read.parquet(os.path.join(sink, CurrentValuesTable(spark, sink).summary()))
+    sums = read_stored(spark, os.path.join(sink, "months"), MONTHS).groupBy("geo", "sex", "month").agg(
+        F.sum("n_values").alias("n_values"), F.sum("sum_values").alias("sum_values")
+    )
     return sums.where("n_values > 0").select(
         "geo", "sex", "month", "n_values", (F.col("sum_values") / F.col("n_values")).alias("avg_deaths")
     )
+
+
+# --- alerts on excess deaths ----------------------------------------------------------------------------
+
+ALERTS = (
+    "geo string, time_period string, alerted_at timestamp, release_id long, value double, baseline double, pscore double, "
+    "active boolean"
+)
+
+
+def alert_updates(stream: DataFrame, baselines: DataFrame, threshold: float, years: tuple[int, int]) -> DataFrame:
+    """Streaming aggregation: per geo and week, the first value above its usual level, and the current revision.
+
+    ``baselines`` has ``geo, _n, baseline``, the usual level of each week number (week 53 uses week 52). Both are kept in one
+    state, so whichever order rows arrive in, an earlier alert or a later correction takes its place.
+    """
+    week = F.col("time_period")
+    rows = valid_rows(stream).where((F.col("sex") == "T") & iso_year(week).between(*years))
+    compared = rows.withColumn("_n", F.least(iso_week_number(week), F.lit(52))).join(
+        baselines.where("baseline > 0").select("geo", "_n", "baseline"), ["geo", "_n"]
+    )
+    exceeds = _pscore(F.col("obs_value")) > F.lit(threshold)
+    return compared.groupBy("geo", "time_period", "baseline").agg(
+        F.min(F.when(exceeds, F.struct("last_update", "release_id", (-F.col("obs_value")).alias("less")))).alias("first"),
+        F.max(revision_key()).alias("win"),
+    )
+
+
+def _pscore(value: Column) -> Column:
+    return F.lit(100.0) * (value - F.col("baseline")) / F.col("baseline")
+
+
+class AlertSink:
+    """``foreachBatch`` target that brings the stored alerts up to date with each micro-batch."""
+
+    def __init__(self, path: str, threshold: float):
+        self.path, self.threshold = path, threshold
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        value = -F.col("first.less")
+        alerts = batch.where("first is not null").select(
+            "geo", "time_period", F.col("first.last_update").alias("alerted_at"), F.col("first.release_id").alias("release_id"),
+            value.alias("value"), "baseline", _pscore(value).alias("pscore"),
+            F.coalesce(_pscore(F.col("win.obs_value")) > F.lit(self.threshold), F.lit(False)).alias("active"),
+        )
+        merge_years(self.path, ALERTS, alerts, replace_keys(("geo", "time_period")))
+
+
+def start_alerts(
+    spark: SparkSession, source: str, baselines: DataFrame, sink: str, checkpoint: str, threshold: float = 10.0,
+    years: tuple[int, int] = (2020, 2024), files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Start the alert job: raised when a weekly total is first published over ``threshold`` percent above its usual level,
+    cleared (``active`` false) when its current value is not."""
+    updates = alert_updates(read_feed_stream(spark, source, files_per_batch), baselines, threshold, years)
+    return (
+        updates.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(AlertSink(sink, threshold))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def read_alerts(spark: SparkSession, sink: str) -> DataFrame:
+    """All alerts as of the last micro-batch, active or cleared."""
+    return read_stored(spark, sink, ALERTS)

@@ -13,7 +13,8 @@ from seasonscope.operators import feed as ops
 from seasonscope.plans import loading
 from seasonscope.plans.feed import ingest_feed
 from seasonscope.sources import tables
-from seasonscope.sources.current_values import CurrentValuesTable, upsert
+from seasonscope.operators.history import add_to_history, moments, stored_history, value_periods, with_periods
+from seasonscope.sources.current_values import current_values, loaded_releases, merge_values, withdraw
 from seasonscope.streaming import feed as streams
 from tests.conftest import data_root
 
@@ -75,36 +76,77 @@ def test_history_of_a_series_week_sent_hundreds_of_times(spark):
     assert {r.is_first for r in ops.late_revisions(ops.valid_rows(feed)).collect()} == {False}
 
 
+def same(left, right):
+    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
 def test_upsert_is_idempotent_and_order_free(spark, root, tmp_path):
-    feed = tables.feed(spark, root)
-    releases = tables.releases(spark, root)
-    table = loading.load_releases(spark, feed, releases, str(tmp_path / "a"), releases_per_commit=1,
-                                  include_unknown=True)
-    once = table.read()
+    feed, releases = tables.feed(spark, root), tables.releases(spark, root)
     latest = ops.latest_values(ops.valid_rows(feed), with_versions=False)
-    assert once.exceptAll(latest).count() == 0 and latest.exceptAll(once).count() == 0
-    # applying every release again changes nothing
-    again = upsert(once, ops.latest_values(ops.valid_rows(feed), with_versions=False))
-    assert again.exceptAll(once).count() == 0 and once.exceptAll(again).count() == 0
-    # one commit with everything gives the same table
-    single = loading.load_releases(spark, feed, releases, str(tmp_path / "b"), releases_per_commit=10_000,
-                                   include_unknown=True).read()
-    assert single.exceptAll(once).count() == 0
+    for folder, size in (("a", 5), ("b", None)):
+        loading.load_releases(spark, feed, releases, str(tmp_path / folder), releases_per_commit=size, include_unknown=True)
+        assert same(current_values(spark, str(tmp_path / folder)), latest)
+    merge_values(latest, str(tmp_path / "a"))  # applying everything again changes nothing
+    assert same(current_values(spark, str(tmp_path / "a")), latest)
 
 
 def test_incremental_load_resumes(spark, root, tmp_path):
-    feed = tables.feed(spark, root)
-    releases = tables.releases(spark, root)
-    whole = loading.load_releases(spark, feed, releases, str(tmp_path / "whole"), releases_per_commit=1)
-    target = str(tmp_path / "stopped")
-    loading.load_releases(spark, feed, releases, target, releases_per_commit=1, max_commits=1)
-    assert CurrentValuesTable(spark, target).log().count() == 1
-    resumed = loading.load_releases(spark, feed, releases, target, releases_per_commit=1)
-    cols = ["release_id", "published_at", "seq", "rows_loaded"]
-    assert resumed.log().select(cols).exceptAll(whole.log().select(cols)).count() == 0
-    assert resumed.read().exceptAll(whole.read()).count() == 0
-    n = releases.count()
-    assert sorted(r[0] for r in resumed.log().select("seq").collect()) == list(range(1, n + 1))
+    feed, releases = tables.feed(spark, root), tables.releases(spark, root)
+    whole, stopped = str(tmp_path / "whole"), str(tmp_path / "stopped")
+    loading.load_releases(spark, feed, releases, whole)
+    loading.load_releases(spark, feed, releases, stopped, releases_per_commit=1, max_commits=1)
+    assert loaded_releases(spark, stopped).count() == 1
+    loading.load_releases(spark, feed, releases, stopped, releases_per_commit=2)
+    assert same(loaded_releases(spark, stopped), loaded_releases(spark, whole))
+    assert same(current_values(spark, stopped), current_values(spark, whole))
+    assert sorted(r.seq for r in loaded_releases(spark, whole).collect()) == list(range(1, releases.count() + 1))
+
+
+def test_withdrawn_releases_stay_away(spark, root, tmp_path):
+    feed, releases, target = tables.feed(spark, root), tables.releases(spark, root), str(tmp_path / "t")
+    loading.load_releases(spark, feed, releases, target, include_unknown=True)
+    valid = ops.valid_rows(feed)
+    faulty = valid.select("release_id").distinct().where("release_id % 3 = 0")
+    rest = ops.latest_values(valid.join(faulty, "release_id", "left_anti"), with_versions=False)
+    changed = withdraw(valid, faulty, target)
+    assert same(current_values(spark, target), rest)
+    assert changed.where("removed").count() == valid.select("geo", "sex", "time_period").distinct().count() - rest.count() > 0
+    assert changed.where("not removed").count() > 0 and withdraw(valid, faulty, target).isEmpty()
+    loading.load_releases(spark, feed, releases, target, include_unknown=True)
+    assert same(current_values(spark, target), rest)
+
+
+def test_history_places_late_releases(spark, root, tmp_path):
+    valid, target = ops.valid_rows(tables.feed(spark, root)), str(tmp_path / "h")
+    for part in ("release_id % 3 = 1", "release_id % 3 = 0", "release_id % 3 = 2", "release_id % 3 = 0"):
+        add_to_history(valid.where(part), target)
+    history = stored_history(spark, target)
+    assert same(history, value_periods(with_periods(moments(valid))))
+    columns = ["geo", "sex", "time_period", "value", "flag"]
+    assert same(history.where("valid_to is null").select(columns), ops.latest_values(valid).select(columns))
+    for moment in ("2017-03-01", "2021-01-01"):
+        then = history.where(f"valid_from <= '{moment}' and (valid_to is null or valid_to > '{moment}')")
+        assert same(then.select(columns), ops.values_as_of(valid, F.lit(moment).cast("timestamp")).select(columns))
+
+
+def test_periods_split_and_join(spark, tmp_path):
+    def rows(*values):
+        """``day, release, value``"""
+        frame = spark.createDataFrame([(*v, None) for v in values], "day int, release_id long, obs_value double, obs_flag string")
+        return frame.select(F.lit("W").alias("freq"), F.lit("NR").alias("unit"), F.lit("PL").alias("geo"), F.lit("T").alias("sex"),
+                            F.lit("2020-W01").alias("time_period"), F.timestamp_seconds(F.col("day") * 86400).alias("last_update"),
+                            "release_id", "obs_value", "obs_flag")
+
+    def periods():
+        day = lambda c: F.floor(F.unix_seconds(c) / 86400).alias(c)
+        return [tuple(r) for r in stored_history(spark, str(tmp_path)).select("value", day("valid_from"), day("valid_to")).sort("valid_from").collect()]
+
+    add_to_history(rows((1, 1, 5.0), (3, 3, 5.0)), str(tmp_path))
+    assert periods() == [(5.0, 1, None)]
+    add_to_history(rows((2, 2, 6.0)), str(tmp_path))
+    assert periods() == [(5.0, 1, 2), (6.0, 2, 3), (5.0, 3, None)]
+    add_to_history(rows((2, 4, 5.0)), str(tmp_path))
+    assert periods() == [(5.0, 1, None)]
 
 
 def _stage(spark, root, folder, chunks=4):
@@ -120,8 +162,6 @@ def _stage(spark, root, folder, chunks=4):
 def test_stream_matches_batch_over_several_micro_batches(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"))
     result = streams.latest_values_job(spark, source, str(tmp_path / "sink"), str(tmp_path / "ck"), files_per_batch=1)
-    batches = CurrentValuesTable(spark, str(tmp_path / "sink")).commits().select("batch_id").distinct().count()
-    assert batches >= 4
     latest = ops.latest_values(ops.valid_rows(tables.feed(spark, root)), with_versions=False)
     assert result.exceptAll(latest).count() == 0 and latest.exceptAll(result).count() == 0
 
@@ -162,22 +202,57 @@ def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path)
     assert bad.count() == 0
 
 
-def test_commit_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    table = CurrentValuesTable(spark, str(tmp_path / "table"))
+def test_merge_rewrites_only_the_years_it_touches(spark, tmp_path):
     schema = "geo string, sex string, time_period string, value double, flag string, seconds long, release_id long"
 
-    def values(*rows):
+    def merge(*rows):
         frame = spark.createDataFrame(list(rows), schema)
-        return frame.select("geo", "sex", "time_period", "value", "flag",
-                            F.timestamp_seconds("seconds").alias("last_update"), "release_id")
-
-    table.merge(values(("PL", "T", "2019-W01", 1.0, None, 10, 1), ("PL", "T", "2020-W01", 2.0, None, 10, 1)))
-    table.merge(values(("PL", "T", "2020-W01", 3.0, None, 20, 2), ("PL", "T", "2020-W02", 4.0, None, 20, 2)), batch_id=7)
-    table.merge(values(("PL", "T", "2020-W01", 9.0, None, 5, 3)))
-    assert {(r.time_period, r.value) for r in table.read().collect()} == {
+        return merge_values(frame.select("geo", "sex", "time_period", "value", "flag",
+                                         F.timestamp_seconds("seconds").alias("last_update"), "release_id"), str(tmp_path))
+
+    assert sorted(merge(("PL", "T", "2019-W01", 1.0, None, 10, 1), ("PL", "T", "2020-W01", 2.0, None, 10, 1))) == [2019, 2020]
+    before = {p for p in (tmp_path / "values" / "year=2019").glob("*.parquet")}
+    assert merge(("PL", "T", "2020-W01", 3.0, None, 20, 2), ("PL", "T", "2020-W02", 4.0, None, 20, 2)) == [2020]
+    assert merge(("PL", "T", "2020-W01", 9.0, None, 5, 3)) == [2020] and merge() == []
+    assert {p for p in (tmp_path / "values" / "year=2019").glob("*.parquet")} == before
+    assert {(r.time_period, r.value) for r in current_values(spark, str(tmp_path)).collect()} == {
         ("2019-W01", 1.0), ("2020-W01", 3.0), ("2020-W02", 4.0)}
-    touched = {r.version: {p.year for p in r.parts} for r in table.commits().collect()}
-    assert touched == {1: {2019, 2020}, 2: {2020}, 3: {2020}}
-    assert table.has_batch(7) and not table.has_batch(8)
-    table.merge(values())
-    assert table.read().count() == 3
+
+
+def test_alerts_over_several_micro_batches_equal_one(spark, root, tmp_path):
+    source = _stage(spark, root, str(tmp_path / "src"))
+    levels = spark.read.parquet(os.path.join(root, "geo_population.parquet")).select("geo").distinct().join(
+        spark.range(1, 53).select(F.col("id").cast("int").alias("_n"), F.lit(50.0).alias("baseline")))
+    query = streams.start_alerts(spark, source, levels, str(tmp_path / "sink"), str(tmp_path / "ck"), files_per_batch=1)
+    streams.run_to_completion(query)
+    valid = ops.valid_rows(tables.feed(spark, root)).where("sex = 'T' and time_period between '2020' and '2025'")
+    known = valid.join(levels.select("geo").distinct(), "geo", "left_semi")
+    over = known.where("obs_value > 55").groupBy("geo", "time_period").agg(
+        F.min(F.struct("last_update", "release_id")).alias("first"))
+    now = ops.latest_values(known).select("geo", "time_period", F.coalesce(F.col("value") > 55, F.lit(False)).alias("active"))
+    expected = over.join(now, ["geo", "time_period"]).select("geo", "time_period", "first.*", "active")
+    got = streams.read_alerts(spark, str(tmp_path / "sink"))
+    assert same(got.select("geo", "time_period", F.col("alerted_at").alias("last_update"), "release_id", "active"), expected)
+    assert got.where("active").count() > 0
+
+
+def test_alerts_move_back_and_clear(spark, tmp_path):
+    def rows(*values):
+        """``day, release, value`` of a week that usually has 100 deaths."""
+        frame = spark.createDataFrame([(*v, None if v[2] is not None else ":") for v in values],
+                                      "day int, release_id long, obs_value double, obs_flag string")
+        return frame.withColumns({
+            "freq": F.lit("W"), "unit": F.lit("NR"), "geo": F.lit("PL"), "sex": F.lit("t"), "time_period": F.lit("2020-W53"),
+            "last_update": F.timestamp_seconds(F.col("day") * 86400)})
+
+    levels, seen = spark.createDataFrame([("PL", 52, 100.0)], "geo string, _n int, baseline double"), []
+    sink = streams.AlertSink(str(tmp_path), 10.0)
+    for number, (row, expected) in enumerate([
+        ((5, 5, 110.0), None), ((6, 6, 120.0), (6, 120.0, True)), ((4, 4, 130.0), (4, 130.0, True)),
+        ((7, 7, 105.0), (4, 130.0, False)), ((8, 8, None), (4, 130.0, False)), ((9, 9, 111.0), (4, 130.0, True)),
+    ]):
+        seen.append(row)
+        for _ in range(2):  # a replayed micro-batch changes nothing
+            sink(streams.alert_updates(rows(*seen), levels, 10.0, (2020, 2024)), number)
+        found = [(r.release_id, r.value, r.active) for r in streams.read_alerts(spark, str(tmp_path)).collect()]
+        assert found == ([expected] if expected else [])

@@ -41,6 +41,11 @@ def column_week_label(column_name: str) -> str:
     return column_name
 
 
+def is_week_label(name: str) -> bool:
+    """Whether a name is a week label such as ``2020-W07``."""
+    return re.fullmatch("[0-9]{4}-W[0-9]{2}", name) is not None
+
+
 def label_year(label: Column) -> Column:
     """Characters 1-4 of the label, as text (never validated)."""
     return F.substring(label, 1, 4)

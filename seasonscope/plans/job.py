@@ -18,7 +18,8 @@ from seasonscope.operators.panels import series_points
 from seasonscope.operators.report import report_lines
 from seasonscope.operators.seasonality import ANOMALY_THRESHOLD, monthly_means, seasonality_ranking
 from seasonscope.sources.sinks import write_csv, write_parquet, write_text_lines
-from seasonscope.sources.wide import observations, read_wide_csv, read_wide_parquet
+from seasonscope.sources.wide import observations, parsed_observations, read_csv_cells, read_wide_parquet
+from seasonscope.sources.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,26 @@ class JobOutputs:
     panels: str = "panels"
 
 
-def load_snapshot(spark: SparkSession, source: str | DataFrame, source_format: str | None = None) -> DataFrame:
-    """Accept a DataFrame or a path; ``source_format`` is ``csv`` or ``parquet``, by default as the path's name says."""
+def load_cells(spark: SparkSession, source: str, target: str, sep: str = ",") -> DataFrame:
+    """Load delivered CSV files into one Parquet table of weekly cells, replacing an earlier load; returns what was written."""
+    write_parquet(read_csv_cells(spark, source, sep), target)
+    return spark.read.parquet(target)
+
+
+def load_observations(
+    spark: SparkSession, source: str | DataFrame, source_format: str | None = None, sep: str = ","
+) -> DataFrame:
+    """The job's readings of a DataFrame, or of the file or folder at a path.
+
+    ``source_format`` is ``csv`` or ``parquet``, by default as the path's name says. CSV files are read once, into a stored table
+    of cells, however many outputs are computed from them.
+    """
     if isinstance(source, DataFrame):
-        return source
-    if (source_format or ("csv" if ".csv" in os.path.basename(source) else "parquet")) == "csv":
-        return read_wide_csv(spark, source)
-    return read_wide_parquet(spark, source)
+        return observations(source)
+    if (source_format or ("csv" if ".csv" in os.path.basename(source.rstrip("/")) else "parquet")) == "csv":
+        cells = load_cells(spark, source, scratch_folder(spark, "cells"), sep)
+        return parsed_observations(cells.select("geo", "sex", "week", "cell")).withColumnRenamed("geo", "country")
+    return observations(read_wide_parquet(spark, source))
 
 
 def run_seasonality_job(
@@ -48,6 +62,7 @@ def run_seasonality_job(
     threshold: float = ANOMALY_THRESHOLD,
     outputs: JobOutputs = JobOutputs(),
     source_format: str | None = None,
+    sep: str = ",",
 ) -> DataFrame:
     """Run the job and return the ranked seasonality table (read back from its written output).
 
@@ -58,8 +73,7 @@ def run_seasonality_job(
     * ``report/``: the text report, UTF-8, one line per row in order;
     * ``panels/``: chart points ``series, date, deaths`` as Parquet, one folder per non-empty panel.
     """
-    wide = load_snapshot(spark, source, source_format)
-    obs = observations(wide)
+    obs = load_observations(spark, source, source_format, sep)
     monthly = monthly_means(obs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_csv(monthly.orderBy("country", "month"), os.path.join(output_dir, outputs.monthly))

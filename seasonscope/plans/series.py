@@ -11,9 +11,12 @@ from seasonscope.operators.detection import level_shifts, seasonal_forecast
 from seasonscope.operators.geo import geo_attributes, resolve_country
 from seasonscope.operators.models import approx_quantiles, seasonal_trend_baseline, stratified_sample
 from seasonscope.operators.population import annual_points, interpolate_weekly
+from seasonscope.operators.wide import refreshed, to_wide_snapshot
 from seasonscope.plans.feed import current_values
 from seasonscope.sources import tables
+from seasonscope.sources.sinks import write_parquet
 from seasonscope.sources.wide import select_years
+from seasonscope.sources.workspace import scratch_folder
 
 
 def clean_weekly_series(spark: SparkSession, root: str) -> DataFrame:
@@ -209,6 +212,23 @@ def weekly_forecast(spark: SparkSession, root: str, horizon: int = 8) -> DataFra
     return seasonal_forecast(merged, horizon=horizon)
 
 
+def refresh_snapshot(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Write the snapshot of ``root`` with the feed's current values in it, in the same wide layout, to ``target``.
+
+    ``target`` is replaced; the seasonality job reads it like any snapshot. Returns the refreshed values, one row per series-week.
+    """
+    values = scratch_folder(spark, "refreshed-values")
+    refreshed(clean_weekly_series(spark, root), current_values(spark, root)).write.parquet(values)
+    rows = spark.read.parquet(values)
+    write_parquet(to_wide_snapshot(rows.withColumnRenamed("week", "time_period")), target)
+    return rows
+
+
+def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The snapshot brought up to date with the feed, with the origin and former value of each series-week."""
+    return refresh_snapshot(spark, root, scratch_folder(spark, "refreshed-snapshot"))
+
+
 def snapshot_feed_diff(spark: SparkSession, root: str, tolerance: float = 0.5) -> DataFrame:
     """Series-weeks where the snapshot and the feed's current values disagree.
 

@@ -11,12 +11,18 @@ taken from the schema, so nothing about the data passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seasonscope.functions.cells import lenient_count
 from seasonscope.functions.weeks import (
     column_week_label,
+    is_week_label,
     is_iso_week_label,
     label_week_number,
     label_year,
@@ -32,6 +38,8 @@ CSV_GEO_COLUMN = "geo\\TIME_PERIOD"
 
 #: Groups of week columns that are read separately.
 COLUMN_SCANS = 8
+#: Column metadata that says in how many scans a source is best read.
+SCANS = "scans"
 
 
 def rename_geo(wide: DataFrame) -> DataFrame:
@@ -43,19 +51,55 @@ def rename_geo(wide: DataFrame) -> DataFrame:
 
 def read_wide_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a wide snapshot stored as Parquet, with every week column as text."""
-    return as_text_weeks(rename_geo(spark.read.parquet(path)))
+    wide = rename_geo(spark.read.parquet(path))
+    # Parquet keeps the marks of columns that once came from text.
+    return as_text_weeks(wide.withMetadata("geo", {}) if "geo" in wide.columns and wide.schema["geo"].metadata else wide)
+
+
+def csv_reader(spark: SparkSession, sep: str = ",") -> DataFrameReader:
+    """Delimited text with a header and doubled quotes: every column is text, exactly as it stands in the file."""
+    return spark.read.options(header=True, sep=sep, inferSchema=False, enforceSchema=False, escape='"', multiLine=True)
 
 
 def read_wide_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read a wide snapshot exported as delimited text with a header; no type inference, NULL for empty fields."""
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    return rename_geo(raw)
+    """Read a wide snapshot exported as delimited text with one header; NULL for empty fields.
+
+    Text can't be read column by column, so its geo column is marked to be unpivoted in a single scan.
+    """
+    wide = rename_geo(csv_reader(spark, sep).csv(path))
+    return wide.withMetadata("geo", {SCANS: 1}) if "geo" in wide.columns else wide
+
+
+def read_csv_cells(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``freq, sex, unit, geo, week, cell`` of every filled week cell in a delimited file, or in all files of a folder.
+
+    Files may be compressed, and their columns may differ in number and order: they are matched by name. Files with equal headers are
+    read together, each once. A file without week columns raises ``ValueError``. Empty series columns are empty text.
+    """
+    # The listing reads no contents; of each file only the first rows are looked at here.
+    files = [row.path for row in spark.read.format("binaryFile").load(path).select("path").collect()]
+    with ThreadPoolExecutor(16) as pool:
+        first_line = csv_reader(spark, sep).option("multiLine", False)
+        headers = list(pool.map(lambda file: tuple(first_line.csv(_literal_path(file)).columns), files))
+    parts = []
+    for header in sorted(set(headers)):
+        own = [_literal_path(file) for file, found in zip(files, headers) if found == header]
+        schema = StructType([StructField(name, StringType()) for name in header])
+        wide = rename_geo(csv_reader(spark, sep).schema(schema).csv(own))
+        if not [c for c in week_columns(wide) if is_week_label(column_week_label(c))]:
+            raise ValueError(f"no week columns in {own[0]}, only {', '.join(header)}")
+        missing = [c for c in ID_COLUMNS if c not in wide.columns]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in {own[0]}")
+        parts.append(unpivot_weeks(wide, scans=1).where("cell != ''"))
+    if not parts:
+        raise ValueError(f"no files in {path}")
+    return reduce(DataFrame.union, parts).fillna("", list(ID_COLUMNS))
+
+
+def _literal_path(file: str) -> str:
+    """A path whose special characters are not taken for patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", file)
 
 
 def week_columns(wide: DataFrame, id_columns: tuple[str, ...] = ID_COLUMNS) -> list[str]:
@@ -117,7 +161,7 @@ def unpivot_weeks(
     keep: tuple[str, ...] = ID_COLUMNS,
     include_null: bool = False,
     id_columns: tuple[str, ...] = ID_COLUMNS,
-    scans: int = COLUMN_SCANS,
+    scans: int | None = None,
 ) -> DataFrame:
     """One row per week cell: the ``keep`` columns, ``week`` (the ``YYYY-Www`` label) and ``cell`` (raw text).
 
@@ -127,9 +171,11 @@ def unpivot_weeks(
     Each generator is written as one SQL expression: labels are literals derived from the schema and cells
     are column references, so the plan is built in one call however many week columns there are. The
     unpivot is narrow (no shuffle). The columns are read in ``scans`` groups, each by a scan of its own that decodes
-    only its columns, so tasks stay small however wide the table is. For a derived frame, where every scan would
-    repeat the steps before it, pass 1.
+    only its columns, so tasks stay small however wide the table is. Text files are read in one scan. For a derived
+    frame, where every scan would repeat the steps before it, pass 1.
     """
+    marks = [field.metadata[SCANS] for field in wide.schema if SCANS in field.metadata]
+    scans = scans or min(marks, default=COLUMN_SCANS)
     weeks = week_columns(wide, id_columns)
     if not weeks:
         raise ValueError("the wide table has no week columns besides " + ", ".join(id_columns))

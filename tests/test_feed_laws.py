@@ -10,11 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from seasonscope.operators import feed as ops
+from seasonscope.functions.cells import usable_flag, usable_value
+from seasonscope.operators.weekly import weekly_values
+from seasonscope.operators.wide import refreshed
 from seasonscope.plans import loading
-from seasonscope.plans.feed import ingest_feed
+from seasonscope.plans.feed import feed_to_wide_snapshot, ingest_feed
+from seasonscope.plans.series import refresh_snapshot
 from seasonscope.sources import tables
 from seasonscope.operators.history import add_to_history, moments, stored_history, value_periods, with_periods
 from seasonscope.sources.current_values import current_values, loaded_releases, merge_values, withdraw
+from seasonscope.sources.wide import read_wide_parquet, unpivot_weeks
 from seasonscope.streaming import feed as streams
 from tests.conftest import data_root
 
@@ -256,3 +261,26 @@ def test_alerts_move_back_and_clear(spark, tmp_path):
             sink(streams.alert_updates(rows(*seen), levels, 10.0, (2020, 2024)), number)
         found = [(r.release_id, r.value, r.active) for r in streams.read_alerts(spark, str(tmp_path)).collect()]
         assert found == ([expected] if expected else [])
+
+
+def cells(wide):
+    return unpivot_weeks(wide).select("geo", "sex", "week", "cell")
+
+
+def test_wide_snapshot_of_the_feed_cell_by_cell(spark, root):
+    """Each cell holds the current value of its series-week, written as text and read back as a number and a flag."""
+    current = ops.latest_values(ops.valid_rows(tables.feed(spark, root)), with_versions=False)
+    long = cells(feed_to_wide_snapshot(spark, root))
+    read = long.select("geo", "sex", F.col("week").alias("time_period"), usable_value(F.col("cell")).alias("value"),
+                       F.when(F.col("cell") == ":", ":").otherwise(usable_flag(F.col("cell"))).alias("flag"))
+    assert same(read, current.select("geo", "sex", "time_period", "value", "flag"))
+
+
+def test_refreshed_snapshot_is_a_snapshot(spark, root, tmp_path):
+    target = str(tmp_path / "refreshed" / "deaths_wide.parquet")
+    rows = refresh_snapshot(spark, root, target)
+    again = weekly_values(read_wide_parquet(spark, target))
+    columns = ["geo", "sex", "week", "value", "flag"]
+    assert same(again.select(columns), rows.select(columns)) and rows.where("source = 'feed'").count() > 0
+    current = ops.latest_values(ops.valid_rows(tables.feed(spark, root)))
+    assert same(refreshed(again, current).select(columns), rows.select(columns))

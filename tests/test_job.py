@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from seasonscope.operators.panels import series_points
 from seasonscope.operators.report import REPORT_TITLE, report_lines
 from seasonscope.operators.seasonality import monthly_means, seasonality_ranking
 from seasonscope.plans.job import run_seasonality_job
-from seasonscope.sources.wide import observations, read_wide_csv, unpivot_weeks
+from seasonscope.sources.wide import observations, read_csv_cells, read_wide_csv, unpivot_weeks
 
 # A made-up export in the office's CSV layout: pooled sexes (PL), threshold edges (EU27_2020, DE),
 # a four-way tie (EL), padding, fractions and flags (FR), one season only (AD), only unparseable cells
@@ -145,3 +146,40 @@ def test_unpivot_requires_week_columns(spark):
     df = spark.createDataFrame([("W", "T", "NR", "PL")], "freq string, sex string, unit string, geo string")
     with pytest.raises(ValueError):
         unpivot_weeks(df)
+
+
+def scans(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan csv")
+
+
+def test_text_is_scanned_once(spark, edge_csv):
+    assert scans(monthly_means(observations(read_wide_csv(spark, edge_csv)))) == 1
+    assert scans(read_csv_cells(spark, edge_csv)) == 1
+
+
+def test_deliveries_with_differing_headers(spark, names, edge_csv, tmp_path):
+    """Two files share a header, the third has other weeks and another order of columns, and is compressed."""
+    lines = [line.split(",") for line in EDGE_CSV.strip().split("\n")]
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    pick = lambda rows, order: "\n".join(",".join(row[k] for k in order) for row in rows)
+    (folder / "a [1].csv").write_text(pick(lines[:4], range(7)))
+    (folder / "b.csv").write_text(pick(lines[:1] + lines[4:], range(7)))
+    with gzip.open(folder / "c.csv.gz", "wt") as file:
+        file.write(pick(lines, [10, 3, 9, 2, 8, 1, 7, 0]))
+    got, whole = read_csv_cells(spark, str(folder)), read_csv_cells(spark, edge_csv)
+    assert scans(got) == 2 and got.exceptAll(whole).isEmpty() and whole.exceptAll(got).isEmpty()
+    for name, source in (("one", edge_csv), ("many", str(folder))):
+        run_seasonality_job(spark, source, names, str(tmp_path / name), source_format="csv")
+    read = lambda name: (tmp_path / name / "seasonality_by_season").glob("part-*")
+    assert [p.read_text() for p in read("one")] == [p.read_text() for p in read("many")]
+
+
+def test_cells_come_back_as_they_stand(spark, tmp_path):
+    file = tmp_path / "odd.txt"
+    file.write_text('2020-W02;freq;sex;unit;geo\\TIME_PERIOD;2020-W01\n" 1;2 ";W;;NR;PL;"say ""p"" \\"\n;W;T;NR;PL;""\n')
+    assert {tuple(r) for r in read_csv_cells(spark, str(file), sep=";").collect()} == {
+        ("W", "", "NR", "PL", "2020-W02", " 1;2 "), ("W", "", "NR", "PL", "2020-W01", 'say "p" \\')}
+    file.write_text("freq,sex,unit,geo,notes\nW,T,NR,PL,x\n")
+    with pytest.raises(ValueError, match="no week columns"):
+        read_csv_cells(spark, str(file))

@@ -25,8 +25,9 @@ from seasonscope.sources.workspace import scratch_folder
 BITS = 128
 SUBSTRINGS = BITS // 8
 BLOCK_ROWS = 4096
-#: Query blocks are copied to this many groups of index blocks, which are searched independently.
-SLOTS = 64
+#: Query blocks are copied to each group of index blocks; groups are searched independently. There are at least so many
+#: groups, and in a large index one for so many blocks.
+LEAST_GROUPS, BLOCKS_A_GROUP = 64, 16
 SAMPLE_ROWS = 8192
 
 
@@ -101,22 +102,30 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def search_groups(blocks: int) -> int:
+    """Groups of index blocks that are searched independently: in proportion to a large index."""
+    return max(LEAST_GROUPS, blocks // BLOCKS_A_GROUP)
+
+
 def in_blocks(vectors: DataFrame) -> DataFrame:
-    """Rows ``id, dimensions, vector`` gathered, as they lie, into ``dimensions, slot, ids, vectors``."""
+    """Rows ``id, dimensions, vector`` gathered, as they lie, into ``dimensions, number, ids, vectors``.
+
+    Numbers are spread evenly over the remainders of any divisor, so that they can be dealt into groups.
+    """
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slot = TaskContext.get().partitionId()
+        number = TaskContext.get().partitionId()
         for frame in frames:
             for dimensions, alike in frame.groupby("dimensions"):
                 for at in range(0, len(alike), BLOCK_ROWS):
-                    part, slot = alike.iloc[at : at + BLOCK_ROWS], slot + 1
+                    part, number = alike.iloc[at : at + BLOCK_ROWS], number + 7919
                     yield pd.DataFrame({
-                        "dimensions": [dimensions], "slot": [slot % SLOTS],
+                        "dimensions": [dimensions], "number": [number],
                         "ids": [part["id"].to_numpy(np.int64).tobytes()],
                         "vectors": [np.stack(part["vector"]).astype(np.float64).tobytes()],
                     })
 
-    return vectors.mapInPandas(gather, "dimensions int, slot int, ids binary, vectors binary")
+    return vectors.mapInPandas(gather, "dimensions int, number long, ids binary, vectors binary")
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0.97) -> DataFrame:
@@ -168,13 +177,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: f
 
     in_blocks(index).write.parquet(f"{folder}/index")
     blocks = spark.read.parquet(f"{folder}/index")
+    groups = search_groups(blocks.count())
+    blocks = blocks.withColumn("group", F.col("number") % groups)
 
     def ranked(asked: DataFrame, name: str, radius: int | None) -> DataFrame:
         asked = in_blocks(asked).select(
             "dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-            F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))).alias("slot"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
         )
-        found = blocks.join(asked, ["dimensions", "slot"]).mapInPandas(
+        found = blocks.join(asked, ["dimensions", "group"]).mapInPandas(
             search(radius), "query_id long, vec_id long, score double"
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -14,7 +14,7 @@ from seasonscope.llm.near_duplicates import (
     BANDS, MARGIN, ROWS, SAMPLES, SKETCH_BITS, most_different_bits, near_duplicates, parities, shingles,
     without_near_duplicates, words_of,
 )
-from seasonscope.llm.nearest_vectors import nearest_vectors
+from seasonscope.llm.nearest_vectors import nearest_vectors, search_groups
 from seasonscope.sources.workspace import scratch_folder
 
 DOCS = "doc_id long, text string, id string"
@@ -74,6 +74,8 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     docs = spark.createDataFrame(rows, DOCS).repartition(4)
     found = near_duplicates(docs).collect()
     assert len(found) == len(rows)
+    assert sorted(r.n_shingles for r in found) == sorted(len(shingles(words_of(t), 2)) for _, t, _ in rows)
+    assert all(r.kept == (r.doc_id is not None and r.doc_id == r.component_id) for r in found)
     assert {r.doc_id: r.component_id for r in found} == group | {None: 52}
     kept = without_near_duplicates(docs, size=2)
     assert kept.columns == docs.columns
@@ -104,6 +106,14 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest_vectors(few, few.where("vec_id = 50")).count() == 2
 
 
+def test_search_groups_grow_with_the_index_and_hold_like_numbers_of_blocks():
+    assert search_groups(3) == 64 and search_groups(160_000) == 10_000
+    for partitions, each in ((8, 8), (100, 100), (3000, 10), (2, 5000)):
+        groups = search_groups(partitions * each)
+        numbers = np.add.outer(np.arange(partitions), 7919 * np.arange(1, each + 1)).ravel()
+        assert np.bincount(numbers % groups).max() <= 2.5 * max(1, partitions * each / groups)
+
+
 def test_leaked_items_are_found_and_clean_documents_stay(spark):
     pick = random.Random(5)
     vocabulary = ["the", "of", "and"] * 40 + ["".join(pick.choices("abcdefghij", k=4)) for _ in range(400)]

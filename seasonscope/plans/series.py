@@ -194,8 +194,9 @@ def weekly_forecast(spark: SparkSession, root: str, horizon: int = 8) -> DataFra
     """Forecast the next ``horizon`` weeks of every series with prediction intervals.
 
     History is the snapshot's clean series, with the feed's current values taking precedence for the weeks
-    they cover (they carry the latest revisions).
+    they cover (they carry the latest revisions). It is written once, because the forecast reads it several times.
     """
+    history = scratch_folder(spark, "forecast-history")
     snapshot_values = clean_weekly_series(spark, root).select(
         "geo", "sex", "week", "monday", "value", F.lit(0).alias("_source")
     )
@@ -203,13 +204,14 @@ def weekly_forecast(spark: SparkSession, root: str, horizon: int = 8) -> DataFra
         "geo", "sex", F.col("time_period").alias("week"), label_iso_monday(F.col("time_period")).alias("monday"),
         "value", F.lit(1).alias("_source"),
     )
-    merged = (
+    (
         snapshot_values.unionByName(current)
         .groupBy("geo", "sex", "week", "monday")
         .agg(F.max(F.struct("_source", "value")).alias("_w"))
         .select("geo", "sex", "week", "monday", F.col("_w.value").alias("value"))
+        .write.parquet(history)
     )
-    return seasonal_forecast(merged, horizon=horizon)
+    return seasonal_forecast(spark.read.parquet(history), horizon=horizon)
 
 
 def refresh_snapshot(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -8,7 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
-from seasonscope.llm.packing import pack_documents
+from seasonscope.llm.packing import Costs, balance, pack_documents
 from seasonscope.llm.token_counts import count_spliced, token_counts
 from seasonscope.llm.token_store import pack, read_token_store, unpack, write_token_store
 from seasonscope.llm.tokens import encoder, tokenizer_path
@@ -95,3 +95,16 @@ def test_packing_places_every_token_once(docs):
             assert offset == at
             at += length
         assert at <= 64
+
+
+def test_sequences_are_full_and_cost_about_the_same():
+    lengths = np.random.default_rng(3).geometric(1 / 150, 3000).clip(1, 1023).tolist()
+    costs, tokens = {}, {}
+    for _, _, length, sequence, _ in balance(lengths, 1024):
+        costs[sequence] = costs.get(sequence, 0) + Costs().of(length)
+        tokens[sequence] = tokens.get(sequence, 0) + length
+    assert sum(1024 - n for n in tokens.values()) < 1024
+    in_order = np.zeros(len(costs) + 1)  # the same documents cut in the order they come, without regard to cost
+    for end, length in zip(np.cumsum(lengths), lengths):
+        in_order[(end - 1) // 1024] += Costs().of(length)
+    assert np.std(list(costs.values())) < 0.7 * np.std(in_order[:-1])

@@ -128,6 +128,25 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
     return vectors.mapInPandas(gather, "dimensions int, number long, ids binary, vectors binary")
 
 
+def sampled_vectors(index: DataFrame, folder: str) -> pd.Series:
+    """``SAMPLE_ROWS`` vectors by the hash of their id. They are chosen by tasks, so the driver gets no more than those."""
+    index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").write.parquet(folder)
+    return index.sparkSession.read.parquet(folder).toPandas()["vector"]
+
+
+def block_pairs(blocks: DataFrame, asked: DataFrame, groups: int) -> DataFrame:
+    """Every block of the index with every block of queries.
+
+    Query blocks are copied to all groups. Size estimates ignore that, and compressed blocks look small, so neither side
+    may be broadcast.
+    """
+    copies = asked.select(
+        "dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
+    )
+    return blocks.join(copies.hint("merge"), ["dimensions", "group"])
+
+
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: float = 0.97) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows of ``vectors`` for each of ``queries``.
 
@@ -144,7 +163,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: f
         F.col("embedding").cast("array<double>").alias("vector"),
     ).where(F.col("id").isNotNull() & usable(F.col("vector")))
     index = clean(vectors)
-    sample = index.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
+    sample = sampled_vectors(index, f"{folder}/sample")
     learned = {}
     for dimensions in {len(v) for v in sample}:
         rows = np.stack([v for v in sample if len(v) == dimensions]).astype(np.float64)
@@ -181,11 +200,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, share: f
     blocks = blocks.withColumn("group", F.col("number") % groups)
 
     def ranked(asked: DataFrame, name: str, radius: int | None) -> DataFrame:
-        asked = in_blocks(asked).select(
-            "dimensions", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))).alias("group"),
-        )
-        found = blocks.join(asked, ["dimensions", "group"]).mapInPandas(
+        found = block_pairs(blocks, in_blocks(asked), groups).mapInPandas(
             search(radius), "query_id long, vec_id long, score double"
         )
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

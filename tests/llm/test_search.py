@@ -7,6 +7,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from seasonscope.llm.components import connected_components
 from seasonscope.llm.decontamination import leaked_items, without_leaks
@@ -14,7 +15,7 @@ from seasonscope.llm.near_duplicates import (
     BANDS, MARGIN, ROWS, SAMPLES, SKETCH_BITS, most_different_bits, near_duplicates, parities, shingles,
     without_near_duplicates, words_of,
 )
-from seasonscope.llm.nearest_vectors import nearest_vectors, search_groups
+from seasonscope.llm.nearest_vectors import block_pairs, in_blocks, nearest_vectors, search_groups
 from seasonscope.sources.workspace import scratch_folder
 
 DOCS = "doc_id long, text string, id string"
@@ -106,6 +107,13 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert nearest_vectors(few, few.where("vec_id = 50")).count() == 2
 
 
+def test_blocks_of_vectors_are_never_broadcast(spark):
+    rows = spark.createDataFrame([(k, 2, [1.0, float(k)]) for k in range(9)], "id long, dimensions int, vector array<double>")
+    pairs = block_pairs(in_blocks(rows).withColumn("group", F.lit(3).cast("long")), in_blocks(rows), 64)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == in_blocks(rows).count() ** 2
+
+
 def test_search_groups_grow_with_the_index_and_hold_like_numbers_of_blocks():
     assert search_groups(3) == 64 and search_groups(160_000) == 10_000
     for partitions, each in ((8, 8), (100, 100), (3000, 10), (2, 5000)):

@@ -79,7 +79,8 @@ def near_words(words: DataFrame, letters: int) -> DataFrame:
     ).select("word", "n", "size", "least", F.xxhash64("least", "end", "signature").alias("key"))
     shorter = keyed.where("size = least").select("key", F.col("word").alias("a"), F.col("n").alias("a_n"), F.col("size").alias("a_size"))
     longer = keyed.select("key", F.col("word").alias("b"), F.col("n").alias("b_n"), F.col("size").alias("b_size"))
-    pairs = shorter.join(longer, "key").where(
+    # Size estimates ignore that each word has many keys, and would have them all broadcast.
+    pairs = shorter.join(longer.hint("merge"), "key").where(
         ((F.col("b_size") > F.col("a_size")) | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1)
     ).select("a", "a_n", "b", "b_n").distinct()
     return pairs.select(F.explode(F.array(

@@ -6,7 +6,7 @@ from collections import Counter
 
 import numpy as np
 
-from seasonscope.llm.spelling import spelling_variants
+from seasonscope.llm.spelling import near_words, spelling_variants
 
 
 def one_letter_apart(a: str, b: str) -> bool:
@@ -55,3 +55,8 @@ def test_odd_texts(spark):
     docs = spark.createDataFrame(rows, "text string, word int")
     assert [tuple(r) for r in spelling_variants(docs).collect()] == [("ÀÉÎ×÷ÿ", None, "ÀÉÎ×÷ÿ", 6, 0, None)]
     assert spelling_variants(docs.limit(0)).collect() == []
+
+
+def test_keys_of_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("kilometer", 9), ("kilometre", 5)], "word string, n long")
+    assert "Broadcast" not in near_words(words, 6)._jdf.queryExecution().executedPlan().toString()

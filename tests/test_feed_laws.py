@@ -185,6 +185,17 @@ def test_stream_restart_ends_like_one_run(spark, root, tmp_path):
     assert result.exceptAll(latest).count() == 0 and latest.exceptAll(result).count() == 0
 
 
+@pytest.mark.parametrize("start", [streams.start_latest_values])
+def test_streaming_state_lies_on_disk(spark, root, tmp_path, start):
+    names = ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage")
+    before = [spark.conf.get(name, None) for name in names]
+    source = _stage(spark, root, str(tmp_path / "src"), chunks=1)
+    streams.run_to_completion(start(spark, source, str(tmp_path / "sink"), str(tmp_path / "ck")))
+    state = {path.suffix for path in (tmp_path / "ck" / "state").rglob("[0-9]*.*")}
+    assert ".delta" not in state and state & {".zip", ".changelog"}
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"), chunks=5)
     monthly = str(tmp_path / "monthly")

@@ -185,7 +185,7 @@ def test_stream_restart_ends_like_one_run(spark, root, tmp_path):
     assert result.exceptAll(latest).count() == 0 and latest.exceptAll(result).count() == 0
 
 
-@pytest.mark.parametrize("start", [streams.start_latest_values])
+@pytest.mark.parametrize("start", [streams.start_latest_values, streams.start_monthly_means])
 def test_streaming_state_lies_on_disk(spark, root, tmp_path, start):
     names = ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage")
     before = [spark.conf.get(name, None) for name in names]

@@ -20,6 +20,7 @@ from seasonscope.sources import tables
 from seasonscope.operators.history import add_to_history, moments, stored_history, value_periods, with_periods
 from seasonscope.sources.current_values import current_values, loaded_releases, merge_values, withdraw
 from seasonscope.sources.wide import read_wide_parquet, unpivot_weeks
+from seasonscope.plans.streams import _in_row_order
 from seasonscope.streaming import feed as streams
 from tests.conftest import data_root
 
@@ -196,6 +197,13 @@ def test_streaming_state_lies_on_disk(spark, root, tmp_path, start):
     assert [spark.conf.get(name, None) for name in names] == before
 
 
+def test_feed_is_laid_out_in_few_chunks(spark, root, tmp_path):
+    source, files = _in_row_order(spark, root, str(tmp_path / "src"))
+    laid_out, feed = spark.read.parquet(source), tables.feed(spark, root)
+    assert laid_out.exceptAll(feed).isEmpty() and laid_out.count() == feed.count()
+    assert 3 <= len(laid_out.inputFiles()) / files <= 6
+
+
 def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"), chunks=5)
     monthly = str(tmp_path / "monthly")

@@ -21,6 +21,7 @@ from seasonscope.operators.history import add_to_history, moments, stored_histor
 from seasonscope.sources.current_values import current_values, loaded_releases, merge_values, withdraw
 from seasonscope.sources.wide import read_wide_parquet, unpivot_weeks
 from seasonscope.plans.streams import _in_row_order
+from seasonscope.sources import current_values as stored_values
 from seasonscope.streaming import feed as streams
 from tests.conftest import data_root
 
@@ -204,6 +205,18 @@ def test_feed_is_laid_out_in_few_chunks(spark, root, tmp_path):
     assert 3 <= len(laid_out.inputFiles()) / files <= 6
 
 
+def test_first_values_are_stored_as_they_are_and_later_ones_compared(spark, tmp_path, monkeypatch):
+    compared = []
+    monkeypatch.setattr(stored_values, "upsert", lambda old, new, f=stored_values.upsert: compared.append(1) or f(old, new))
+    values = lambda day, value: spark.sql(
+        f"select 'PL' geo, 'T' sex, '2020-W01' time_period, {value}D value, '' flag, timestamp'2020-02-0{day}' last_update, {day}L release_id"
+    )
+    for day, value, expected, merges in ((2, 5, 5.0, 0), (1, 4, 5.0, 1), (3, 6, 6.0, 2)):
+        stored_values.merge_values(values(day, value), str(tmp_path))
+        assert [r.value for r in stored_values.current_values(spark, str(tmp_path)).collect()] == [expected]
+        assert len(compared) == merges
+
+
 def test_streamed_monthly_means_retract_superseded_values(spark, root, tmp_path):
     source = _stage(spark, root, str(tmp_path / "src"), chunks=5)
     monthly = str(tmp_path / "monthly")

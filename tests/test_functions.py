@@ -11,6 +11,7 @@ from seasonscope.functions.weeks import (
     iso_label_of_monday,
     is_iso_week_label,
     label_iso_monday,
+    monday_of_label,
     reference_date,
     season_of_month,
 )
@@ -143,3 +144,9 @@ def test_strict_labels_null_out_impossible_weeks(spark):
     strict = [r["date"] for r in parsed_observations(long, strict=True).collect()]
     assert lenient == [dt.date(2020, 12, 30), dt.date(2021, 11, 17), dt.date(2020, 1, 8), dt.date(2021, 1, 1)]
     assert strict == [dt.date(2020, 12, 30), None, None, dt.date(2021, 1, 1)]
+
+
+def test_mondays_of_labels_from_a_schema(spark):
+    labels = ["2020-W01", "2020-W53", "2021-W53", "2021-W00", "2020-W99", "2020W01", "0001-W01", "total"]
+    by_column = spark.createDataFrame([(x,) for x in labels], "week string").select("week", label_iso_monday(F.col("week")))
+    assert dict(by_column.collect()) == {x: monday_of_label(x) for x in labels}

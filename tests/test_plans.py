@@ -44,3 +44,9 @@ def test_feed_scan_reads_only_needed_columns(spark, root):
     plan = _plan(feed.malformed_week_labels(spark, root))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<release_id:bigint,time_period:string>" in scan
+
+
+def test_only_series_in_several_rows_are_merged(spark, root):
+    unmerged = _plan(series.clean_weekly_series(spark, root)).split("SortAggregate")[0]
+    assert "LeftAnti" in unmerged
+    assert not [line for line in unmerged.splitlines() if "Exchange hashpartitioning" in line and "week" in line]

@@ -84,51 +84,32 @@ def values_as_of(valid: DataFrame, as_of: Column) -> DataFrame:
     return latest_values(known, with_versions=False).select(as_of.alias("as_of"), "*")
 
 
-def revision_history(valid: DataFrame) -> DataFrame:
-    """Versions, changes, first and last value and the size of the revision of every series-week.
+def versions_in_order(valid: DataFrame) -> DataFrame:
+    """``geo, sex, time_period, versions``: the distinct revisions of every series-week, first to last.
 
-    Exact copies are removed first. The versions of a series-week are followed within each month of publication, and
-    the months are then put together, so one that is sent again and again is spread over many tasks.
+    Exact copies are removed before the shuffle and again after it, so a series-week that is sent over and over stays
+    small; its list is bounded by the number of releases.
     """
-    month = (*SERIES_WEEK, "_month")
-    order = [
-        F.col("last_update"),
-        F.col("release_id"),
-        F.col("obs_value").asc_nulls_first(),
-        F.col("obs_flag").asc_nulls_first(),
-    ]
-    w = Window.partitionBy(*month).orderBy(*order)
-    changed = (F.row_number().over(w) > 1) & ~F.col("obs_value").eqNullSafe(F.lag("obs_value").over(w))
-    version = F.struct(revision_key().alias("k"), "obs_value", "last_update")
-    months = (
-        valid.dropDuplicates()
-        .withColumn("_month", F.date_trunc("month", "last_update"))
-        .withColumn("_changed", changed)
-        .groupBy(*month)
-        .agg(
-            F.count(F.lit(1)).alias("_versions"),
-            F.count_if("_changed").alias("_changes"),
-            F.min(version).alias("_first"),
-            F.max(version).alias("_last"),
-        )
-    )
-    runs = months.groupBy(*SERIES_WEEK).agg(
-        F.sum("_versions").alias("versions"),
-        F.sum("_changes").alias("_changes"),
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-        F.sort_array(
-            F.collect_list(F.struct("_month", F.col("_first.obs_value").alias("a"), F.col("_last.obs_value").alias("b")))
-        ).alias("_months"),
+    return valid.groupBy(*SERIES_WEEK).agg(F.sort_array(F.collect_set(revision_key())).alias("versions"))
+
+
+def revision_history(valid: DataFrame) -> DataFrame:
+    """Versions, changes, first and last value and the size of the revision of every series-week."""
+    values = F.col("versions.obs_value")
+    later, earlier = F.slice(values, 2, F.size(values)), F.slice(values, 1, F.size(values) - 1)
+    changed = F.filter(F.zip_with(later, earlier, lambda x, y: ~x.eqNullSafe(y)), lambda differs: differs)
+    ends = versions_in_order(valid).select(
+        *SERIES_WEEK,
+        F.size("versions").cast("long").alias("versions"),
+        F.size(changed).cast("long").alias("changes"),
+        F.get("versions", F.lit(0)).alias("_first"),
+        F.element_at("versions", -1).alias("_last"),
     )
-    later = F.slice("_months", 2, F.size("_months") - 1)
-    earlier = F.slice("_months", 1, F.size("_months") - 1)
-    between = F.filter(F.zip_with(later, earlier, lambda x, y: ~x["a"].eqNullSafe(y["b"])), lambda differs: differs)
     revision = F.col("_last.obs_value") - F.col("_first.obs_value")
-    return runs.select(
+    return ends.select(
         *SERIES_WEEK,
         "versions",
-        (F.col("_changes") + F.size(between)).alias("changes"),
+        "changes",
         F.col("_first.obs_value").alias("first_value"),
         F.col("_first.last_update").alias("first_update"),
         F.col("_last.obs_value").alias("last_value"),

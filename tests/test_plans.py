@@ -56,3 +56,7 @@ def test_only_series_in_several_rows_are_merged(spark, root):
 def test_periods_do_not_read_all_later_rows_for_each_row(spark, root):
     plan = _plan(with_periods(moments(feed.valid_feed(spark, root))))
     assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_revision_history_shuffles_once(spark, root):
+    assert _plan(feed.revision_history(spark, root)).count("Exchange hashpartitioning") == 1

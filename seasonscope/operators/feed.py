@@ -163,14 +163,18 @@ def publication_delays(valid: DataFrame, releases: DataFrame) -> DataFrame:
     )
 
 
-def revision_by_lag(valid: DataFrame, current: DataFrame, max_weeks: int = 52) -> DataFrame:
-    """How published values compare with current ones, by whole weeks elapsed since the week ended."""
-    versions = valid.where(F.col("obs_value").isNotNull()).dropDuplicates()
-    base = current.where(F.col("value") > F.lit(0)).select(*SERIES_WEEK, F.col("value").alias("_current"))
+def revision_by_lag(valid: DataFrame, max_weeks: int = 52) -> DataFrame:
+    """How published values compare with current ones, by whole weeks elapsed since the week ended.
+
+    The current value of a series-week is its last version, so versions are gathered once and need no join.
+    """
+    current = F.element_at("versions", -1)["obs_value"]
+    versions = versions_in_order(valid).where(current > F.lit(0)).select(
+        "time_period", current.alias("_current"), F.inline("versions")
+    ).where(F.col("obs_value").isNotNull())
     lag = F.floor(publication_lag_seconds() / F.lit(7 * 86400))
     lag_weeks = F.least(F.greatest(lag, F.lit(0)), F.lit(max_weeks)).cast("int")
-    ratio = F.col("obs_value") / F.col("_current")
-    rows = versions.join(base, list(SERIES_WEEK)).select(lag_weeks.alias("lag_weeks"), ratio.alias("_ratio"))
+    rows = versions.select(lag_weeks.alias("lag_weeks"), (F.col("obs_value") / F.col("_current")).alias("_ratio"))
     return rows.groupBy("lag_weeks").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("_ratio").alias("mean_ratio"),

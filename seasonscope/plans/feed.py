@@ -92,8 +92,7 @@ def nowcast_recent_weeks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revision_by_lag(spark: SparkSession, root: str) -> DataFrame:
-    valid = valid_feed(spark, root)
-    return ops.revision_by_lag(valid, ops.latest_values(valid, with_versions=False))
+    return ops.revision_by_lag(valid_feed(spark, root))
 
 
 def provisional_share(spark: SparkSession, root: str) -> DataFrame:

@@ -60,3 +60,7 @@ def test_periods_do_not_read_all_later_rows_for_each_row(spark, root):
 
 def test_revision_history_shuffles_once(spark, root):
     assert _plan(feed.revision_history(spark, root)).count("Exchange hashpartitioning") == 1
+
+
+def test_revisions_by_lag_need_no_join(spark, root):
+    assert "Join" not in _plan(feed.revision_by_lag(spark, root))

@@ -15,6 +15,7 @@ from seasonscope.functions.weeks import (
     reference_date,
     season_of_month,
 )
+from seasonscope.operators.weekly import weekly_values
 
 # Cell tokens made up for the test, including deliberately malformed ones.
 LENIENT_CASES = [
@@ -150,3 +151,18 @@ def test_mondays_of_labels_from_a_schema(spark):
     labels = ["2020-W01", "2020-W53", "2021-W53", "2021-W00", "2020-W99", "2020W01", "0001-W01", "total"]
     by_column = spark.createDataFrame([(x,) for x in labels], "week string").select("week", label_iso_monday(F.col("week")))
     assert dict(by_column.collect()) == {x: monday_of_label(x) for x in labels}
+
+
+def test_copies_of_a_series_are_merged_week_by_week(spark):
+    rows = [
+        ("W", "T", "NR", "XX", "5 p", "7 p", ":", None),
+        ("W", "T", "NR", "XX", "5", "9 e", None, None),
+        ("W", "T", "NR", "XX", "5 b", "9 b", "3", "8"),
+    ]
+    # The last column names the same week as the first one.
+    wide = spark.createDataFrame(rows, "freq string, sex string, unit string, geo string, w2020_01 string, w2020_02 string, "
+                                 "w2020_03 string, `2020-W01` string")
+    found = {r["week"]: (r["value"], r["flag"], str(r["monday"])) for r in weekly_values(wide).collect()}
+    assert found == {
+        "2020-W01": (8.0, None, "2019-12-30"), "2020-W02": (9.0, "b", "2020-01-06"), "2020-W03": (3.0, None, "2020-01-13"),
+    }

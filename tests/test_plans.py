@@ -58,3 +58,11 @@ def test_revision_history_shuffles_once(spark, root):
 
 def test_revisions_by_lag_need_no_join(spark, root):
     assert "Join" not in _plan(feed.revision_by_lag(spark, root))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [series.rolling_4week_mean, series.gap_fill_linear, series.monthly_totals_apportioned, series.changepoint_detection],
+)
+def test_weekly_series_are_shuffled_once(spark, root, query):
+    assert _plan(query(spark, root)).count("Exchange hashpartitioning") == 1

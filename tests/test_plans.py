@@ -66,3 +66,8 @@ def test_revisions_by_lag_need_no_join(spark, root):
 )
 def test_weekly_series_are_shuffled_once(spark, root, query):
     assert _plan(query(spark, root)).count("Exchange hashpartitioning") == 1
+
+
+def test_death_rates_do_not_sort_weekly_values(spark, root):
+    plan = _plan(series.weekly_death_rate(spark, root))
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seasonscope.functions.cells import lenient_count
+from seasonscope.functions.weeks import reference_date
+from seasonscope.sources.wide import unpivot_series
+
 # Codes routed to the EU panel, and codes that get a panel of their own (compared in upper case).
 EU_CODES = ("EU", "EU27_2020")
 OWN_PANEL_CODES = ("PL", "FR", "DE")
@@ -50,3 +54,18 @@ def series_points(obs: DataFrame) -> DataFrame:
     return points.groupBy("panel", "series", "date").agg(F.max("_cell").alias("_win")).select(
         "panel", "series", "date", F.col("_win.deaths").alias("deaths")
     )
+
+
+def snapshot_points(wide: DataFrame) -> DataFrame:
+    """The points of :func:`series_points`, straight from a wide snapshot.
+
+    The rows of a chart series are merged whole, so a shuffle moves one compact row per series instead of one per cell.
+    """
+    def point(cell: Column, row: Column) -> Column:
+        deaths = lenient_count(cell)
+        return F.when(deaths.isNotNull(), F.struct(row["geo"].alias("country"), row["sex"].alias("sex"), deaths.alias("deaths")))
+
+    keys = (panel_of(F.col("geo")).alias("panel"), series_of(F.col("geo")).alias("series"))
+    return unpivot_series(wide, keys, lambda a, b: F.greatest(a, b), point, "struct<country: string, sex: string, deaths: int>").select(
+        "panel", "series", reference_date(F.col("week")).alias("date"), F.col("cell.deaths").alias("deaths")
+    ).where(F.col("date").isNotNull())

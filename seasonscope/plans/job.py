@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonscope.operators.panels import series_points
+from seasonscope.operators.panels import series_points, snapshot_points
 from seasonscope.operators.report import report_lines
 from seasonscope.operators.seasonality import ANOMALY_THRESHOLD, monthly_means, seasonality_ranking
 from seasonscope.sources.sinks import write_csv, write_parquet, write_text_lines
@@ -38,20 +38,21 @@ def load_cells(spark: SparkSession, source: str, target: str, sep: str = ",") ->
     return spark.read.parquet(target)
 
 
-def load_observations(
+def monthly_and_points(
     spark: SparkSession, source: str | DataFrame, source_format: str | None = None, sep: str = ","
-) -> DataFrame:
-    """The job's readings of a DataFrame, or of the file or folder at a path.
+) -> tuple[DataFrame, DataFrame]:
+    """Monthly means and chart points of a DataFrame, or of the file or folder at a path.
 
     ``source_format`` is ``csv`` or ``parquet``, by default as the path's name says. CSV files are read once, into a stored table
     of cells, however many outputs are computed from them.
     """
-    if isinstance(source, DataFrame):
-        return observations(source)
-    if (source_format or ("csv" if ".csv" in os.path.basename(source.rstrip("/")) else "parquet")) == "csv":
-        cells = load_cells(spark, source, scratch_folder(spark, "cells"), sep)
-        return parsed_observations(cells.select("geo", "sex", "week", "cell")).withColumnRenamed("geo", "country")
-    return observations(read_wide_parquet(spark, source))
+    if not isinstance(source, DataFrame):
+        if (source_format or ("csv" if ".csv" in os.path.basename(source.rstrip("/")) else "parquet")) == "csv":
+            cells = load_cells(spark, source, scratch_folder(spark, "cells"), sep)
+            obs = parsed_observations(cells.select("geo", "sex", "week", "cell")).withColumnRenamed("geo", "country")
+            return monthly_means(obs), series_points(obs)
+        source = read_wide_parquet(spark, source)
+    return monthly_means(observations(source)), snapshot_points(source)
 
 
 def run_seasonality_job(
@@ -73,8 +74,8 @@ def run_seasonality_job(
     * ``report/``: the text report, UTF-8, one line per row in order;
     * ``panels/``: chart points ``series, date, deaths`` as Parquet, one folder per non-empty panel.
     """
-    obs = load_observations(spark, source, source_format, sep)
-    monthly = monthly_means(obs).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly, points = monthly_and_points(spark, source, source_format, sep)
+    monthly = monthly.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_csv(monthly.orderBy("country", "month"), os.path.join(output_dir, outputs.monthly))
         ranking = seasonality_ranking(monthly, threshold=threshold)
@@ -85,7 +86,7 @@ def run_seasonality_job(
     # The report and the returned table derive from the written table, not from a second computation.
     written = read_seasonality_csv(spark, seasonality_path)
     write_text_lines(report_lines(written, names), os.path.join(output_dir, outputs.report))
-    points = series_points(obs).repartition("panel", "series").sortWithinPartitions("panel", "series", "date")
+    points = points.repartition("panel", "series").sortWithinPartitions("panel", "series", "date")
     write_parquet(points, os.path.join(output_dir, outputs.panels), partition_by=("panel",))
     return written.orderBy(F.col("seasonality_index").desc_nulls_last(), F.col("country"))
 

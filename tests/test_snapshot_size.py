@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from seasonscope.operators.panels import series_points, snapshot_points
 from seasonscope.plans import snapshot
+from seasonscope.sources.wide import observations
 
 # made-up rows: two codes of one panel, a repeated series with other values, an exact copy, unreadable cells
 ROWS = [
@@ -15,6 +17,13 @@ ROWS = [
 SCHEMA = "freq string, sex string, unit string, geo string, w2019_02 string, w2020_02 string, w2020_30 string"
 
 
+def test_chart_points_are_merged_by_series(spark):
+    wide = spark.createDataFrame(ROWS, SCHEMA)
+    points = snapshot_points(wide)
+    assert sorted(points.collect()) == sorted(series_points(observations(wide)).collect())
+    assert "SortAggregate" not in points._jdf.queryExecution().toString()
+
+
 def test_year_influence_reads_the_snapshot_once(spark, tmp_path):
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "deaths_wide.parquet"))
     influence = snapshot.seasonality_year_influence(spark, str(tmp_path))

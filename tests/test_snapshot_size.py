@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pandas as pd
+
+from seasonscope.operators import similarity
 from seasonscope.operators.panels import series_points, snapshot_points
 from seasonscope.plans import snapshot
 from seasonscope.sources.wide import observations
@@ -30,3 +34,19 @@ def test_year_influence_reads_the_snapshot_once(spark, tmp_path):
     assert not [file for file in influence.inputFiles() if "deaths_wide" in os.path.dirname(file)]
     found = {(r.country, r.left_out): r.seasonality_index for r in influence.collect()}
     assert abs(found["AT", 2019] - (117 / 4 - 5 / 3)) < 1e-9 and found["AT", 2020] == 0
+
+
+def test_comparing_profiles_sorts_only_pairs_that_count(monkeypatch):
+    # made-up profiles, some of them equal
+    u = 1 + 0.1 * np.random.default_rng(1).normal(size=(60, 12))
+    u[30:40] = u[3]
+    u /= np.linalg.norm(u, axis=1)[:, None]
+    names, sexes = np.array([f"A{i:02}" for i in range(60)], object), np.array(["T"] * 60, object)
+    cosines = similarity._similarities(u, u)
+    np.fill_diagonal(cosines, -np.inf)
+    expected = {(names[i], names[j]) for i in range(60) for j in np.argsort(-cosines[i], kind="stable")[:5]}
+    row = {"geo": names, "sex": sexes, "u": u.ravel(), "floor": np.full(60, -2.0), "same": True}
+    pair = pd.DataFrame([row | {"other_geo": names, "other_sex": sexes, "other_u": u.ravel()}])
+    monkeypatch.setattr(np, "argsort", None)
+    found = pd.concat(similarity._compare([pair]))
+    assert len(found) == 300 and set(zip(found["geo"], found["other_geo"])) == expected
